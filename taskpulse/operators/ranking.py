@@ -47,20 +47,23 @@ def number_rows(
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
     )
-    slices = tagged.groupBy(_PID, *group).agg(
-        F.count(F.lit(1)).alias("_rn_n"), F.min(_MID).alias("_rn_first")
-    )
-    earlier = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    gkeys = [f"_rn_g{i}" for i in range(len(group))]
+    slices = tagged.groupBy(
+        F.col(_PID).alias("_rn_spid"), *[F.col(g).alias(k) for g, k in zip(group, gkeys)]
+    ).agg(F.count(F.lit(1)).alias("_rn_n"), F.min(_MID).alias("_rn_first"))
+    earlier = Window.partitionBy(*gkeys).orderBy("_rn_spid").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("_rn_before", F.coalesce(F.sum("_rn_n").over(earlier), F.lit(0)))
     slices = slices.drop("_rn_n")
+    cond = F.col(_PID) == F.col("_rn_spid")
+    for g, k in zip(group, gkeys):
+        cond = cond & F.col(g).eqNullSafe(F.col(k))
     if group:
-        cond = [tagged[_PID] == slices[_PID]] + [tagged[g].eqNullSafe(slices[g]) for g in group]
         joined = tagged.join(slices, cond, "inner")
     else:
         # One row per partition: its size is bounded by the partition count.
-        joined = tagged.join(F.broadcast(slices), tagged[_PID] == slices[_PID], "inner")
-    pos = tagged[_MID] - slices["_rn_first"] + slices["_rn_before"] + F.lit(base)
-    return joined.select(*[tagged[c] for c in df.columns], pos.cast("bigint").alias(name))
+        joined = tagged.join(F.broadcast(slices), cond, "inner")
+    pos = F.col(_MID) - F.col("_rn_first") + F.col("_rn_before") + F.lit(base)
+    return joined.select(*[F.col(c) for c in df.columns], pos.cast("bigint").alias(name))
 
 
 def number_small_groups(df: DataFrame, order: Sequence, group: Sequence[str], name: str = "position") -> DataFrame:
