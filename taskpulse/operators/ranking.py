@@ -7,9 +7,14 @@ task. ``number_rows`` instead range-partitions the rows by
 the rows of every (partition, group) slice, and turns those counts into
 offsets. The offsets table has at most ``partitions + groups`` rows.
 
+The range bounds come from a sample, and a re-run of the range shuffle may
+draw another sample, so the tagged rows (partition id and position inside
+the partition) are checkpointed once to the session's shared checkpoint
+folder: the counts and the rows then come from the same materialized
+assignment, also when an executor is lost.
+
 The order keys must make the order total (end with a unique key such as
-``file_id, line_no``); row numbers are then deterministic, also when a lost
-task is recomputed.
+``file_id, line_no``); row numbers are then deterministic.
 """
 
 from __future__ import annotations
@@ -19,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taskpulse.session import shared_dir
+
 _PID = "_rn_pid"
 _MID = "_rn_mid"
 
@@ -41,12 +48,18 @@ def number_rows(
     """
     group = list(group)
     keys = [F.col(g).asc_nulls_first() for g in group] + [_as_col(c) for c in order]
+    # An explicit partition count: adaptive execution never coalesces or
+    # splits such a repartition, so every reader of the (reused) range
+    # shuffle sees the same partitions and the same partition ids.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
-        df.repartitionByRange(*keys)
+        df.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
     )
+    shared_dir(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     gkeys = [f"_rn_g{i}" for i in range(len(group))]
     slices = tagged.groupBy(
         F.col(_PID).alias("_rn_spid"), *[F.col(g).alias(k) for g, k in zip(group, gkeys)]

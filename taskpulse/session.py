@@ -30,12 +30,20 @@ def build_session(master: str | None = None, app_name: str = "taskpulse", shuffl
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables: the session's
-    checkpoint directory. Only when none is configured (local runs and
-    tests) a fresh local folder is made and registered."""
+    checkpoint directory (``spark.checkpoint.dir``).
+
+    Only a local session without one (a test or a laptop run) gets a fresh
+    temporary folder of its own; a cluster session without one is an error,
+    since a machine-local folder is not visible to other executors.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="taskpulse-")
     sc.setCheckpointDir(path)
     return (sc.getCheckpointDir() or path).rstrip("/")
