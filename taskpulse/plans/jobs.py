@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskpulse.operators import durations, explore, failures, normalize, schedules, summary, volume
+from taskpulse.operators import durations, explore, failures, normalize, schedules, summary, views, volume
 from taskpulse.sources import export
 from taskpulse.sources.tables import EXPORT_FILES, REPORT_REQUESTS, TASK_EXPORT, read_table
 
@@ -256,3 +256,25 @@ def dag_composition(spark, root):
 def filter_options(spark, root):
     t = tasks(spark, root)
     return explore.filter_options(t, schedules.first_row_per_dag(t))
+
+
+# Saved report views ---------------------------------------------------------
+
+def search_dags(spark, root):
+    return views.search_dags(requests(spark, root), dags(spark, root))
+
+
+def schedule_views(spark, root):
+    return views.schedule_views(requests(spark, root), dags(spark, root))
+
+
+def dag_tasks(spark, root):
+    return views.dag_tasks(requests(spark, root), tasks(spark, root))
+
+
+def failure_view_counts(spark, root):
+    return views.failure_view_counts(requests(spark, root), tasks(spark, root))
+
+
+def volume_view_totals(spark, root):
+    return views.volume_view_totals(requests(spark, root), tasks(spark, root))
