@@ -36,6 +36,13 @@ def state_label(state: Column) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*pairs), state), state)
 
 
+def two_digits(x: Column) -> Column:
+    """Whole number zero-padded to at least two digits (``7`` -> ``07``,
+    ``123`` -> ``123``)."""
+    text = x.cast("bigint").cast("string")
+    return F.when((x >= 0) & (x < 10), F.concat(F.lit("0"), text)).otherwise(text)
+
+
 def duration_text(seconds: Column) -> Column:
     """``HHh MMm SSs`` / ``MMm SSs`` / ``SSs``; hours never wrap; ``—`` when
     the duration is not positive."""
@@ -44,9 +51,9 @@ def duration_text(seconds: Column) -> Column:
     x = F.floor(seconds % 60)
     return (
         F.when(seconds <= 0, F.lit(DASH))
-        .when(h > 0, F.format_string("%02dh %02dm %02ds", h, m, x))
-        .when(m > 0, F.format_string("%02dm %02ds", m, x))
-        .otherwise(F.format_string("%02ds", x))
+        .when(h > 0, F.concat(two_digits(h), F.lit("h "), two_digits(m), F.lit("m "), two_digits(x), F.lit("s")))
+        .when(m > 0, F.concat(two_digits(m), F.lit("m "), two_digits(x), F.lit("s")))
+        .otherwise(F.concat(two_digits(x), F.lit("s")))
     )
 
 

@@ -2,6 +2,11 @@
 
 Every parser is a total function: unreadable input gives null (run time) or
 zero (duration, row count), never an error, so a bad cell cannot fail a job.
+
+Parsers that need several pieces of a cell come in two steps: ``*_parts``
+builds the pieces from the stripped cell (one pattern check and one split)
+and ``*_value`` combines them. The cleaning job evaluates the steps in
+successive projections, so each piece is computed once per row.
 """
 
 from __future__ import annotations
@@ -17,25 +22,21 @@ _SERIAL_EPOCH = "TIMESTAMP_NTZ'1899-12-30 00:00:00'"
 _SERIAL_LIMIT = 2958466.0
 _MS_PER_DAY = 86_400_000
 
-_ISO_RE = (
-    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-    r"(?:[ T]([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(?:\.([0-9]+))?)?)?"
+# ISO date, optional time (HH:MM, HH:MM:SS, fractional seconds) after a
+# space or 'T', optional 'Z' or numeric offset. Group 1 is the date-time
+# without the offset, which Spark's timestamp cast reads as wall time.
+ISO_RE = (
+    r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+    r"(?:[ T][0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2}(?:\.[0-9]+)?)?)?)"
     r"(?:Z|[+-][0-9]{2}:?[0-9]{2})?$"
 )
-_SLASH_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-
+SLASH_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
-def _make_ts(y, mo, d, h=None, mi=None, sec=None) -> Column:
-    zero = F.lit(0)
-    h = zero if h is None else h
-    mi = zero if mi is None else mi
-    sec = F.lit(0).cast("decimal(8,6)") if sec is None else sec
-    valid = (y >= 1) & (sec < 60)
-    return F.when(valid, F.try_make_timestamp_ntz(y, mo, d, h, mi, sec))
 
-
-def _grp(c: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(c, pattern, i)
+def _timestamp(text: Column) -> Column:
+    """Date-time text to ``timestamp_ntz``; impossible dates and times (and
+    year 0) give null."""
+    return F.when(~text.startswith("0000"), text.try_cast("timestamp_ntz"))
 
 
 def _serial_to_ts(v: Column) -> Column:
@@ -45,83 +46,85 @@ def _serial_to_ts(v: Column) -> Column:
     return F.timestamp_add("MILLISECOND", total, F.expr(_SERIAL_EPOCH))
 
 
-def run_time(raw: Column) -> Column:
-    """Last-run cell to ``timestamp_ntz``.
+def run_time_parts(s: Column) -> dict[str, Column]:
+    """Pieces of a stripped last-run cell: the number it spells (if any),
+    its ISO date-time and the fields of a slash date."""
+    body = F.regexp_extract(s, ISO_RE, 1)
+    return {
+        "num": F.when(s.rlike(DECIMAL_RE), s.try_cast("double")),
+        "iso": F.when(body != "", _timestamp(body)),
+        "iso_form": body != "",
+        "slash": F.when(s.rlike(SLASH_RE), F.split(s, "/")),
+        "missing": s.isin("Never Run", "N/A", ""),
+    }
+
+
+def run_time_value(num: Column, iso: Column, iso_form: Column, slash: Column, missing: Column) -> Column:
+    """Last-run time from its pieces.
 
     A decimal number above 1000 is a spreadsheet serial; other text except
     ``Never Run`` and ``N/A`` is an ISO date-time (offset dropped, wall time
     kept), else a month-first, else a day-first slash date. Anything else is
     null.
     """
-    s = strip(raw)
-    v = F.when(s.rlike(DECIMAL_RE), s.try_cast("double"))
-    serial = F.when((v > 1000) & (v < _SERIAL_LIMIT), _serial_to_ts(v))
-
-    frac = F.rpad(F.substring(_grp(s, _ISO_RE, 7), 1, 6), 6, "0")
-    whole = F.when(_grp(s, _ISO_RE, 6) == "", F.lit("0")).otherwise(_grp(s, _ISO_RE, 6))
-    sec = F.concat(whole, F.lit("."), frac).try_cast("decimal(8,6)")
-    hour = F.when(_grp(s, _ISO_RE, 4) == "", F.lit(0)).otherwise(_grp(s, _ISO_RE, 4).cast("int"))
-    minute = F.when(_grp(s, _ISO_RE, 5) == "", F.lit(0)).otherwise(_grp(s, _ISO_RE, 5).cast("int"))
-    iso = F.when(
-        s.rlike(_ISO_RE),
-        _make_ts(
-            _grp(s, _ISO_RE, 1).cast("int"),
-            _grp(s, _ISO_RE, 2).cast("int"),
-            _grp(s, _ISO_RE, 3).cast("int"),
-            hour,
-            minute,
-            sec,
-        ),
-    )
-
-    a = _grp(s, _SLASH_RE, 1).cast("int")
-    b = _grp(s, _SLASH_RE, 2).cast("int")
-    y = _grp(s, _SLASH_RE, 3).cast("int")
-    slash = F.when(s.rlike(_SLASH_RE), F.coalesce(_make_ts(y, a, b), _make_ts(y, b, a)))
-
+    a, b, y = F.get(slash, 0), F.get(slash, 1), F.get(slash, 2)
+    month_first = _timestamp(F.concat_ws("-", y, a, b))
+    day_first = _timestamp(F.concat_ws("-", y, b, a))
+    serial = F.when((num > 1000) & (num < _SERIAL_LIMIT), _serial_to_ts(num))
     return (
-        F.when(v.isNotNull(), serial)
-        .when(s.isin("Never Run", "N/A", ""), F.lit(None).cast("timestamp_ntz"))
-        .otherwise(F.coalesce(iso, slash))
+        F.when(num.isNotNull(), serial)
+        .when(missing, F.lit(None).cast("timestamp_ntz"))
+        .when(iso_form, iso)
+        .when(slash.isNotNull(), F.coalesce(month_first, day_first))
     )
 
 
-def duration_seconds(raw: Column) -> Column:
-    """Duration cell to seconds (double).
-
-    A number is a fraction of a day (positive only); ``H:M:S[.f]`` text
-    reads its first three parts; anything else is 0.
-    """
-    s = strip(raw)
-    v = to_number(s)
-    parts = F.split(s, ":")
-    h = to_int(strip(F.get(parts, 0)))
-    m = to_int(strip(F.get(parts, 1)))
-    sec = to_number(strip(F.get(parts, 2)))
-    hms = F.when(
-        (F.size(parts) >= 3) & h.isNotNull() & m.isNotNull() & sec.isNotNull(),
+def run_time(raw: Column) -> Column:
+    """Last-run cell to ``timestamp_ntz`` in one expression (for small inputs;
+    the cleaning job uses the two-step form)."""
+    p = run_time_parts(strip(raw))
+    return run_time_value(p["num"], p["iso"], p["iso_form"], p["slash"], p["missing"])
+
+
+def duration_parts(s: Column) -> dict[str, Column]:
+    """Pieces of a stripped duration cell: the number it spells (if any)
+    and its ``:``-separated parts."""
+    return {"num": to_number(s), "hms": F.when(s.contains(":"), F.split(s, ":"))}
+
+
+def duration_value(num: Column, hms: Column) -> Column:
+    """Duration in seconds: a number is a fraction of a day (positive only);
+    ``H:M:S[.f]`` text reads its first three parts; anything else is 0."""
+    h = to_int(strip(F.get(hms, 0)))
+    m = to_int(strip(F.get(hms, 1)))
+    sec = to_number(strip(F.get(hms, 2)))
+    from_hms = F.when(
+        (F.size(hms) >= 3) & h.isNotNull() & m.isNotNull() & sec.isNotNull(),
         (h * 3600 + m * 60).cast("double") + sec,
     )
-    out = (
-        F.when(v.isNotNull(), F.when(v > 0, v * 24 * 3600).otherwise(F.lit(0.0)))
-        .when(s.contains(":"), hms)
+    out = F.when(num.isNotNull(), F.when(num > 0, num * 24 * 3600).otherwise(F.lit(0.0))).when(
+        hms.isNotNull(), from_hms
     )
     return F.coalesce(out, F.lit(0.0))
 
 
-def row_count(raw: Column) -> Column:
-    """Row-count cell to bigint: a finite number truncated toward zero,
-    anything else 0."""
-    s = strip(raw)
+def duration_seconds(raw: Column) -> Column:
+    """Duration cell to seconds in one expression."""
+    p = duration_parts(strip(raw))
+    return duration_value(p["num"], p["hms"])
+
+
+def row_count(s: Column) -> Column:
+    """Stripped row-count cell to bigint: a finite number truncated toward
+    zero, anything else 0."""
     exact = F.when(s.rlike(INT_RE), s.try_cast("bigint"))
     d = F.when(s.rlike(NUMBER_RE), s.try_cast("double"))
     approx = F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d.try_cast("bigint"))
     return F.coalesce(exact, approx, F.lit(0).cast("bigint"))
 
 
-def task_state(raw_state: Column, raw_run_time: Column) -> Column:
-    """Trimmed state; a blank or ``nan`` state becomes ``never_run`` when the
-    run-time cell says ``Never Run``, else ``unknown``. Case is kept."""
-    st = strip(raw_state)
-    never = strip(raw_run_time) == "Never Run"
-    return F.when(st.isin("", "nan"), F.when(never, F.lit("never_run")).otherwise(F.lit("unknown"))).otherwise(st)
+def task_state(state: Column, run_time_cell: Column) -> Column:
+    """Stripped state; a blank or ``nan`` state becomes ``never_run`` when the
+    stripped run-time cell says ``Never Run``, else ``unknown``. Case is kept."""
+    never = run_time_cell == "Never Run"
+    return F.when(state.isin("", "nan"), F.when(never, F.lit("never_run")).otherwise(F.lit("unknown"))).otherwise(state)

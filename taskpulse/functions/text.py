@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space, Unicode-aware (tabs and no-break spaces included).
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# The characters Python's str.strip() and str.split() treat as white space:
+# tab, line feed, vertical tab, form feed, carriage return, the file /
+# group / record / unit separators, space, next line, no-break space and
+# the Unicode space separators.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regular-expression character class.
+WHITESPACE_CLASS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
 
 INT_RE = r"^[+-]?[0-9]+$"
 DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -14,16 +23,19 @@ NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def strip(c: Column) -> Column:
-    """Trim surrounding white space; null becomes ''."""
-    return F.regexp_replace(F.coalesce(c, F.lit("")), _EDGE_WS, "")
+    """Trim surrounding white space (no regular expression); null becomes ''."""
+    return F.trim(F.coalesce(c, F.lit("")), F.lit(WHITESPACE))
 
 
 def split_ws(c: Column) -> Column:
     """Split an already stripped string on runs of white space.
 
-    The empty string gives an empty array, like Python's ``str.split()``.
+    Runs are first collapsed to one space, so the split itself takes Java's
+    single-character fast path instead of compiling a pattern per row. The
+    empty string gives an empty array, like Python's ``str.split()``.
     """
-    return F.when(c == "", F.array().cast("array<string>")).otherwise(F.split(c, r"(?U)\s+"))
+    single = F.regexp_replace(c, WHITESPACE_CLASS + "+", " ")
+    return F.when(c == "", F.array().cast("array<string>")).otherwise(F.split(single, " "))
 
 
 def to_int(c: Column) -> Column:

@@ -1,8 +1,11 @@
 """The cleaning job: raw export lines to the typed task table.
 
-One chained projection over the lines, with no shuffle: every raw cell is
-parsed by a total column expression (see ``taskpulse.functions.parse``),
-so no line is ever dropped, merged or deduplicated.
+Three chained projections over the lines, with no shuffle: the raw cells
+are stripped once, then cut into the pieces the parsers need (one pattern
+check and one split per cell), then combined into typed values. Every
+parser is total (see ``taskpulse.functions.parse``), so no line is ever
+dropped, merged or deduplicated. The per-column cleaners select from the
+same job; column pruning keeps only what they need.
 """
 
 from __future__ import annotations
@@ -12,14 +15,21 @@ from pyspark.sql import functions as F
 
 from taskpulse.functions import formats as fmt
 from taskpulse.functions import parse
-from taskpulse.functions.schedule import schedule_category
+from taskpulse.functions.schedule import category_of
+from taskpulse.functions.text import split_ws, strip
 from taskpulse.schema import EXPORT_COLUMNS, TASK_COLUMNS
 
 KEY = ("file_id", "line_no")
 
-
-def _raw(name: str):
-    return F.coalesce(F.col(name), F.lit(""))
+# Cells passed through as stored (null as ''), with their task-table names.
+PASSED_THROUGH = (
+    ("DAG_ID", "dag_id"),
+    ("Task_ID", "task_id"),
+    ("Operator_Type", "operator_type"),
+    ("Bash_Script_Name", "script_name"),
+    ("Schedule_Cron", "schedule"),
+    ("Owner", "owner"),
+)
 
 
 def with_export_columns(raw: DataFrame) -> DataFrame:
@@ -28,35 +38,79 @@ def with_export_columns(raw: DataFrame) -> DataFrame:
     return raw.select("*", *[F.lit(None).cast("string").alias(c) for c in missing]) if missing else raw
 
 
+def normalize_tasks(raw: DataFrame) -> DataFrame:
+    """Clean whole export lines into the task table (``TASK_COLUMNS``).
+
+    ``raw`` carries ``file_id``, ``line_no`` and the ten export columns as
+    text (missing ones are treated as empty). File order, which later
+    reports use for "first" and for ties, is ``(file_id, line_no)``.
+    """
+    raw = with_export_columns(raw)
+    passed = [F.coalesce(F.col(src), F.lit("")).alias(dst) for src, dst in PASSED_THROUGH]
+    stripped = raw.select(
+        *KEY,
+        *passed,
+        strip(F.col("Task_State")).alias("_st"),
+        strip(F.col("Task_Last_Run_Date")).alias("_rd"),
+        strip(F.col("Task_Duration")).alias("_du"),
+        strip(F.col("Rows_Affected_Total")).alias("_rc"),
+        strip(F.col("Schedule_Cron")).alias("_sc"),
+    )
+    names = [dst for _, dst in PASSED_THROUGH]
+    rd = parse.run_time_parts(F.col("_rd"))
+    du = parse.duration_parts(F.col("_du"))
+    pieces = stripped.select(
+        *KEY,
+        *names,
+        parse.task_state(F.col("_st"), F.col("_rd")).alias("state"),
+        *[c.alias(f"_rd_{k}") for k, c in rd.items()],
+        *[c.alias(f"_du_{k}") for k, c in du.items()],
+        parse.row_count(F.col("_rc")).alias("rows_affected"),
+        "_sc",
+        split_ws(F.col("_sc")).alias("_sf"),
+    )
+    typed = pieces.select(
+        *KEY,
+        *names,
+        "state",
+        fmt.state_label(F.col("state")).alias("state_label"),
+        parse.run_time_value(*[F.col(f"_rd_{k}") for k in rd]).alias("last_run"),
+        parse.duration_value(*[F.col(f"_du_{k}") for k in du]).alias("duration_s"),
+        "rows_affected",
+        category_of(F.col("_sc"), F.col("_sf")).alias("schedule_category"),
+    )
+    out = typed.withColumn("duration_min", F.col("duration_s") / 60)
+    return add_display_columns(out).select(*TASK_COLUMNS)
+
+
 def clean_run_times(raw: DataFrame) -> DataFrame:
     """Last-run cell as ``last_run`` (timestamp_ntz or null)."""
-    return raw.select(*KEY, parse.run_time(F.col("Task_Last_Run_Date")).alias("last_run"))
+    return normalize_tasks(raw).select(*KEY, "last_run")
 
 
 def clean_durations(raw: DataFrame) -> DataFrame:
     """Duration cell as ``duration_s`` and ``duration_min``."""
-    s = parse.duration_seconds(F.col("Task_Duration"))
-    return raw.select(*KEY, s.alias("duration_s")).withColumn("duration_min", F.col("duration_s") / 60)
+    return normalize_tasks(raw).select(*KEY, "duration_s", "duration_min")
 
 
 def clean_row_counts(raw: DataFrame) -> DataFrame:
     """Row-count cell as ``rows_affected`` (bigint, 0 when unreadable)."""
-    return raw.select(*KEY, parse.row_count(F.col("Rows_Affected_Total")).alias("rows_affected"))
+    return normalize_tasks(raw).select(*KEY, "rows_affected")
 
 
 def clean_states(raw: DataFrame) -> DataFrame:
     """Normalised ``state``."""
-    return raw.select(*KEY, parse.task_state(F.col("Task_State"), F.col("Task_Last_Run_Date")).alias("state"))
+    return normalize_tasks(raw).select(*KEY, "state")
 
 
 def label_states(raw: DataFrame) -> DataFrame:
     """``state`` with its French ``state_label``."""
-    return clean_states(raw).withColumn("state_label", fmt.state_label(F.col("state")))
+    return normalize_tasks(raw).select(*KEY, "state", "state_label")
 
 
 def classify_schedules(raw: DataFrame) -> DataFrame:
     """Frequency category of each line's schedule."""
-    return raw.select(*KEY, schedule_category(F.col("Schedule_Cron")).alias("schedule_category"))
+    return normalize_tasks(raw).select(*KEY, "schedule_category")
 
 
 def add_display_columns(tasks: DataFrame) -> DataFrame:
@@ -64,32 +118,3 @@ def add_display_columns(tasks: DataFrame) -> DataFrame:
     return tasks.withColumn("duration_display", fmt.duration_text(F.col("duration_s"))).withColumn(
         "rows_display", fmt.compact_count(F.col("rows_affected"))
     )
-
-
-def normalize_tasks(raw: DataFrame) -> DataFrame:
-    """Clean whole export lines into the task table (``TASK_COLUMNS``).
-
-    ``raw`` carries ``file_id``, ``line_no`` and the ten export columns as
-    text (missing ones are treated as empty). File order, which later
-    reports use for "first" and for ties, is ``(file_id, line_no)``.
-    """
-    raw = with_export_columns(raw)
-    typed = raw.select(
-        *KEY,
-        _raw("DAG_ID").alias("dag_id"),
-        _raw("Task_ID").alias("task_id"),
-        _raw("Operator_Type").alias("operator_type"),
-        _raw("Bash_Script_Name").alias("script_name"),
-        _raw("Schedule_Cron").alias("schedule"),
-        parse.task_state(F.col("Task_State"), F.col("Task_Last_Run_Date")).alias("state"),
-        parse.run_time(F.col("Task_Last_Run_Date")).alias("last_run"),
-        parse.duration_seconds(F.col("Task_Duration")).alias("duration_s"),
-        parse.row_count(F.col("Rows_Affected_Total")).alias("rows_affected"),
-        _raw("Owner").alias("owner"),
-        schedule_category(F.col("Schedule_Cron")).alias("schedule_category"),
-    )
-    out = (
-        typed.withColumn("state_label", fmt.state_label(F.col("state")))
-        .withColumn("duration_min", F.col("duration_s") / 60)
-    )
-    return add_display_columns(out).select(*TASK_COLUMNS)

@@ -40,13 +40,13 @@ typed AS (
                     make_timestamp(CAST((floor(rd_num) * 86400000 + round_even((rd_num - floor(rd_num)) * 86400000, 0) - 2209161600000) * 1000 AS BIGINT))::TIMESTAMP
                 END
             WHEN rd IN ('Never Run', 'N/A', '') THEN NULL
-            WHEN is_iso THEN
+            WHEN is_iso AND TRY_CAST(iso.y AS INT) >= 1 THEN
                 TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:%02d.%s',
                                 TRY_CAST(iso.y AS INT), TRY_CAST(iso.mo AS INT), TRY_CAST(iso.d AS INT),
                                 TRY_CAST(coalesce(nullif(iso.h, ''), '0') AS INT), TRY_CAST(coalesce(nullif(iso.mi, ''), '0') AS INT),
                                 TRY_CAST(coalesce(nullif(iso.s, ''), '0') AS INT),
                                 rpad(substr(iso.f, 1, 6), 6, '0')) AS TIMESTAMP)
-            WHEN is_slash THEN
+            WHEN is_slash AND TRY_CAST(sl.y AS INT) >= 1 THEN
                 coalesce(
                     TRY_CAST(printf('%04d-%02d-%02d', TRY_CAST(sl.y AS INT), TRY_CAST(sl.a AS INT), TRY_CAST(sl.b AS INT)) AS TIMESTAMP),
                     TRY_CAST(printf('%04d-%02d-%02d', TRY_CAST(sl.y AS INT), TRY_CAST(sl.b AS INT), TRY_CAST(sl.a AS INT)) AS TIMESTAMP))

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taskpulse.operators import durations, explore, failures, normalize, schedules, summary, views, volume
 from taskpulse.sources import export
-from taskpulse.sources.tables import EXPORT_FILES, REPORT_REQUESTS, TASK_EXPORT, read_table
+from taskpulse.sources.tables import EXPORT_FILES, REPORT_REQUESTS, read_lines, read_table
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, TASK_EXPORT)
+    return read_lines(spark, root)
 
 
 def files(spark: SparkSession, root: str) -> DataFrame:
