@@ -38,17 +38,19 @@ def with_export_columns(raw: DataFrame) -> DataFrame:
     return raw.select("*", *[F.lit(None).cast("string").alias(c) for c in missing]) if missing else raw
 
 
-def normalize_tasks(raw: DataFrame) -> DataFrame:
+def normalize_tasks(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Clean whole export lines into the task table (``TASK_COLUMNS``).
 
     ``raw`` carries ``file_id``, ``line_no`` and the ten export columns as
     text (missing ones are treated as empty). File order, which later
     reports use for "first" and for ties, is ``(file_id, line_no)``.
+    Columns named in ``extra`` are carried through unchanged, first.
     """
     raw = with_export_columns(raw)
     passed = [F.coalesce(F.col(src), F.lit("")).alias(dst) for src, dst in PASSED_THROUGH]
+    keep = [*extra, *KEY]
     stripped = raw.select(
-        *KEY,
+        *keep,
         *passed,
         strip(F.col("Task_State")).alias("_st"),
         strip(F.col("Task_Last_Run_Date")).alias("_rd"),
@@ -60,7 +62,7 @@ def normalize_tasks(raw: DataFrame) -> DataFrame:
     rd = parse.run_time_parts(F.col("_rd"))
     du = parse.duration_parts(F.col("_du"))
     pieces = stripped.select(
-        *KEY,
+        *keep,
         *names,
         parse.task_state(F.col("_st"), F.col("_rd")).alias("state"),
         *[c.alias(f"_rd_{k}") for k, c in rd.items()],
@@ -70,7 +72,7 @@ def normalize_tasks(raw: DataFrame) -> DataFrame:
         split_ws(F.col("_sc")).alias("_sf"),
     )
     typed = pieces.select(
-        *KEY,
+        *keep,
         *names,
         "state",
         fmt.state_label(F.col("state")).alias("state_label"),
@@ -80,7 +82,7 @@ def normalize_tasks(raw: DataFrame) -> DataFrame:
         category_of(F.col("_sc"), F.col("_sf")).alias("schedule_category"),
     )
     out = typed.withColumn("duration_min", F.col("duration_s") / 60)
-    return add_display_columns(out).select(*TASK_COLUMNS)
+    return add_display_columns(out).select(*extra, *TASK_COLUMNS)
 
 
 def clean_run_times(raw: DataFrame) -> DataFrame:
