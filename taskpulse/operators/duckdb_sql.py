@@ -5,9 +5,10 @@ and compare the rows with the Spark job's.
 
 Each report's statement is its own ``.sql`` file beside the operator
 module. A file may read the shared building blocks ``tasks`` (the cleaned
-task table), ``dags`` (the per-DAG summary) and ``first_rows`` (each DAG's
-first line); it names them on a ``-- uses:`` line and they are prepended
-as common table expressions.
+task table), ``dags`` (the per-DAG summary), ``first_rows`` (each DAG's
+first line) and ``outcomes`` (each landed file's publication outcome); it
+names them on a ``-- uses:`` line and they are prepended as common table
+expressions.
 """
 
 from __future__ import annotations
@@ -16,7 +17,12 @@ from importlib import resources
 
 # Building blocks and the statement each one is defined by, in the order
 # they must be declared.
-BLOCKS = (("tasks", "normalize_tasks"), ("first_rows", "first_row_per_dag"), ("dags", "dag_summary"))
+BLOCKS = (
+    ("tasks", "normalize_tasks"),
+    ("first_rows", "first_row_per_dag"),
+    ("dags", "dag_summary"),
+    ("outcomes", "publish_snapshot"),
+)
 
 
 def _text(name: str) -> str:
