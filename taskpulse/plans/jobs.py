@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskpulse.operators import durations, explore, failures, normalize, schedules, summary, views, volume
+from taskpulse.operators import durations, explore, failures, normalize, pages, schedules, summary, views, volume
 from taskpulse.sources import export
 from taskpulse.sources.tables import EXPORT_FILES, REPORT_REQUESTS, read_lines, read_table
 
@@ -278,3 +278,29 @@ def failure_view_counts(spark, root):
 
 def volume_view_totals(spark, root):
     return views.volume_view_totals(requests(spark, root), tasks(spark, root))
+
+
+# Dashboard pages -------------------------------------------------------------
+
+def overview_page(spark, root):
+    return pages.overview_page(tasks(spark, root), FRESHNESS_AT)
+
+
+def failures_page(spark, root):
+    return pages.failures_page(tasks(spark, root))
+
+
+def dag_explorer_page(spark, root):
+    return pages.dag_explorer_page(requests(spark, root), tasks(spark, root))
+
+
+def volume_page(spark, root):
+    return pages.volume_page(tasks(spark, root))
+
+
+def performance_page(spark, root):
+    return pages.performance_page(tasks(spark, root))
+
+
+def schedule_page(spark, root):
+    return pages.schedule_page(tasks(spark, root))
