@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from taskpulse.operators import duckdb_sql
-from taskpulse.plans import jobs
+from taskpulse.plans import jobs, pipeline
 
 from helpers import assert_same_rows, duck
 
@@ -15,11 +15,15 @@ FREE_TEXT = {"failure_tasks": ["schedule_description"], "dag_detail": ["schedule
              "schedule_table": ["schedule_description"], "duration_kpis_approx": ["median_min", "p95_min"]}
 
 
+def _job(name):
+    return getattr(jobs, name, None) or getattr(pipeline, name)
+
+
 @pytest.mark.parametrize("name", duckdb_sql.available())
 @pytest.mark.parametrize("folder", ["tiny", "odd"])
 def test_report_matches_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
-    df = getattr(jobs, name)(spark, root)
+    df = _job(name)(spark, root)
     if name in FREE_TEXT:
         df = df.drop(*FREE_TEXT[name])
     assert_same_rows(df, duck(root), duckdb_sql.statement(name))
@@ -27,4 +31,4 @@ def test_report_matches_sql(spark, request, folder, name):
 
 @pytest.mark.parametrize("name", ["normalize_tasks", "dag_summary", "task_volume_rank", "scan_export", "search_dags"])
 def test_report_matches_sql_at_larger_scale(spark, small, name):
-    assert_same_rows(getattr(jobs, name)(spark, small), duck(small), duckdb_sql.statement(name))
+    assert_same_rows(_job(name)(spark, small), duck(small), duckdb_sql.statement(name))

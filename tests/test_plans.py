@@ -3,8 +3,8 @@ shuffle for the per-DAG summary."""
 
 from __future__ import annotations
 
-from taskpulse.operators import summary
-from taskpulse.plans import jobs
+from taskpulse.operators import normalize, summary
+from taskpulse.sources.tables import TASK_EXPORT, read_table
 
 
 def _plan(df) -> str:
@@ -12,17 +12,17 @@ def _plan(df) -> str:
 
 
 def test_cleaning_is_one_stage_without_python(spark, tiny):
-    plan = _plan(jobs.tasks(spark, tiny))
+    plan = _plan(normalize.normalize_tasks(read_table(spark, tiny, TASK_EXPORT)))
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
 def test_summary_shuffles_once(spark, tiny):
-    plan = _plan(summary.dag_summary(jobs.tasks(spark, tiny)))
+    plan = _plan(summary.dag_summary(normalize.normalize_tasks(read_table(spark, tiny, TASK_EXPORT))))
     assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_scan_prunes_columns(spark, tiny):
-    plan = _plan(jobs.tasks(spark, tiny).select("dag_id", "rows_affected"))
+    plan = _plan(normalize.normalize_tasks(read_table(spark, tiny, TASK_EXPORT)).select("dag_id", "rows_affected"))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "Task_Duration" not in scan and "Bash_Script_Name" not in scan
