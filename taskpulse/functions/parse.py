@@ -118,8 +118,10 @@ def row_count(s: Column) -> Column:
     """Stripped row-count cell to bigint: a finite number truncated toward
     zero, anything else 0."""
     exact = F.when(s.rlike(INT_RE), s.try_cast("bigint"))
-    d = F.when(s.rlike(NUMBER_RE), s.try_cast("double"))
-    approx = F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d.try_cast("bigint"))
+    # An exponent can overflow to infinity; the cast to bigint then gives
+    # null, like any value out of range. The number is referenced once, so a
+    # filter on the count stays cheap when pushed into the cleaning job.
+    approx = F.when(s.rlike(NUMBER_RE), s.try_cast("double")).try_cast("bigint")
     return F.coalesce(exact, approx, F.lit(0).cast("bigint"))
 
 
