@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskpulse.operators import durations, explore, failures, schedules, summary, volume
+from taskpulse.operators import pages, summary
 from taskpulse.plans.jobs import files, lines, requests, tasks
 from taskpulse.session import shared_dir
 from taskpulse.sources import sinks, snapshots
@@ -55,47 +55,17 @@ def export_report(spark: SparkSession, root: str) -> DataFrame:
     return sinks.report_names(requests(spark, root), cleaned)
 
 
-def report_tables(t: DataFrame) -> dict[str, dict[str, DataFrame]]:
-    """The tables behind each page, over one snapshot's cleaned tasks."""
-    dags = summary.dag_summary(t)
+def report_tables(requests: DataFrame, t: DataFrame) -> dict[str, DataFrame]:
+    """The report table of each page (see ``taskpulse.operators.pages``)
+    plus the DAG summary, over one snapshot's cleaned tasks."""
     return {
-        "overview": {
-            "kpis": summary.overview_kpis(t),
-            "health": summary.platform_health(t),
-            "states": summary.state_distribution(t),
-            "top_failing": failures.top_failing_dags(dags),
-            "failed_alerts": failures.failed_dag_alerts(dags, t),
-            "blocked_alerts": failures.blocked_dag_alerts(dags),
-        },
-        "failures": {
-            "kpis": failures.failure_kpis(t),
-            "timeline": failures.failure_timeline(t),
-            "tasks": failures.failure_tasks(t),
-        },
-        "explorer": {
-            "dags": dags,
-            "status": explore.dag_status(dags),
-            "detail": explore.dag_detail(dags),
-            "composition": explore.dag_composition(t),
-        },
-        "volume": {
-            "kpis": volume.volume_kpis(t),
-            "hierarchy": volume.volume_hierarchy(t),
-            "tasks": volume.volume_tasks(t),
-        },
-        "performance": {
-            "kpis": durations.duration_kpis(t),
-            "classes": durations.duration_classes(t),
-            "slowest_tasks": durations.slowest_tasks(t),
-            "slowest_dags": durations.slowest_dags(t),
-            "tasks": durations.duration_tasks(t),
-        },
-        "schedule": {
-            "kpis": schedules.schedule_kpis(schedules.first_row_per_dag(t)),
-            "distribution": schedules.schedule_distribution(schedules.first_row_per_dag(t)),
-            "start_hours": schedules.daily_start_hours(schedules.first_row_per_dag(t)),
-            "table": schedules.schedule_table(dags),
-        },
+        "dag_summary": summary.dag_summary(t),
+        "overview": pages.overview_page(t),
+        "failures": pages.failures_page(t),
+        "explorer": pages.dag_explorer_page(requests, t),
+        "volume": pages.volume_page(t),
+        "performance": pages.performance_page(t),
+        "schedule": pages.schedule_page(t),
     }
 
 
@@ -108,11 +78,10 @@ def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
     # Reports read the written version, not the lineage that produced it.
     active = spark.read.parquet(snapshot_path).drop("environment")
     version = new_version(f"{target}/reports")
-    for page, tables in report_tables(active).items():
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{version}/{page}/{name}")
+    for name, df in report_tables(requests(spark, root), active).items():
+        df.write.mode("errorifexists").parquet(f"{version}/{name}")
     sinks.write_exports(requests(spark, root), active, f"{target}/exports")
-    return spark.read.parquet(f"{version}/explorer/dags")
+    return spark.read.parquet(f"{version}/dag_summary")
 
 
 
