@@ -86,3 +86,13 @@ def test_dag_detail_and_schedule_table_have_descriptions(spark, tiny):
     for df in (explore.dag_detail(dags), schedules.schedule_table(dags)):
         assert df.where(F.col("schedule_description").isNull()).count() == 0
         assert df.count() == dags.count()
+
+
+def test_name_search_arguments(spark, tiny):
+    dags = jobs.dags(spark, tiny)
+    assert explore.search_dags(dags, pattern="(").count() == 0
+    assert schedules.schedule_table(dags, pattern="*").count() == 0
+    everything = explore.search_dags(dags).count()
+    upper = explore.search_dags(dags, pattern="CORE_LEDGER").select("dag_id").collect()
+    assert everything == dags.count()
+    assert all("core_ledger" in r.dag_id.lower() for r in upper) and len(upper) >= 1
