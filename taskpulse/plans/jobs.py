@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from taskpulse.operators import durations, explore, failures, normalize, pages, schedules, summary, views, volume
+from taskpulse.session import shared_dir
 from taskpulse.sources import export
 from taskpulse.sources.tables import EXPORT_FILES, REPORT_REQUESTS, read_lines, read_table
 
@@ -30,6 +31,14 @@ def tasks(spark: SparkSession, root: str) -> DataFrame:
     return normalize.normalize_tasks(lines(spark, root))
 
 
+def checkpointed_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned task table written once to the shared folder, for jobs that
+    build many reports from it (each report then reads typed columns
+    instead of parsing the raw cells again)."""
+    shared_dir(spark)
+    return tasks(spark, root).checkpoint(eager=True)
+
+
 def dags(spark: SparkSession, root: str) -> DataFrame:
     return summary.dag_summary(tasks(spark, root))
 
@@ -282,25 +291,28 @@ def volume_view_totals(spark, root):
 
 # Dashboard pages -------------------------------------------------------------
 
+# A page is built from many reports over the same tasks: the cleaned table
+# is checkpointed once and every section reads it.
+
 def overview_page(spark, root):
-    return pages.overview_page(tasks(spark, root), FRESHNESS_AT)
+    return pages.overview_page(checkpointed_tasks(spark, root), FRESHNESS_AT)
 
 
 def failures_page(spark, root):
-    return pages.failures_page(tasks(spark, root))
+    return pages.failures_page(checkpointed_tasks(spark, root))
 
 
 def dag_explorer_page(spark, root):
-    return pages.dag_explorer_page(requests(spark, root), tasks(spark, root))
+    return pages.dag_explorer_page(requests(spark, root), checkpointed_tasks(spark, root))
 
 
 def volume_page(spark, root):
-    return pages.volume_page(tasks(spark, root))
+    return pages.volume_page(checkpointed_tasks(spark, root))
 
 
 def performance_page(spark, root):
-    return pages.performance_page(tasks(spark, root))
+    return pages.performance_page(checkpointed_tasks(spark, root))
 
 
 def schedule_page(spark, root):
-    return pages.schedule_page(tasks(spark, root))
+    return pages.schedule_page(checkpointed_tasks(spark, root))
