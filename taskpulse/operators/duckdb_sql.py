@@ -3,8 +3,8 @@ return. Tests run each statement over the same Parquet tables (registered
 as views named ``task_export``, ``export_files`` and ``report_requests``)
 and compare the rows with the Spark job's.
 
-Each report's statement is its own ``.sql`` file beside the operator
-module. A file may read the shared building blocks ``tasks`` (the cleaned
+Each report's statement is its own ``.sql`` file beside the code that
+computes it (the operators, sources, streaming or plans package). A file may read the shared building blocks ``tasks`` (the cleaned
 task table), ``dags`` (the per-DAG summary), ``first_rows`` (each DAG's
 first line) and ``outcomes`` (each landed file's publication outcome); it
 names them on a ``-- uses:`` line and they are prepended as common table
@@ -25,8 +25,16 @@ BLOCKS = (
 )
 
 
+# Packages holding statements, searched in this order.
+PACKAGES = ("taskpulse.operators", "taskpulse.sources", "taskpulse.streaming", "taskpulse.plans")
+
+
 def _text(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    for package in PACKAGES:
+        path = resources.files(package).joinpath(f"{name}.sql")
+        if path.is_file():
+            return path.read_text(encoding="utf-8")
+    raise KeyError(f"no statement named {name}")
 
 
 def _uses(text: str) -> set[str]:
@@ -52,8 +60,10 @@ def _needed(name: str) -> list[str]:
 
 def available() -> list[str]:
     """Names of the reports that have a DuckDB statement."""
-    root = resources.files(__package__)
-    return sorted(p.name[:-4] for p in root.iterdir() if p.name.endswith(".sql"))
+    names = set()
+    for package in PACKAGES:
+        names |= {p.name[:-4] for p in resources.files(package).iterdir() if p.name.endswith(".sql")}
+    return sorted(names)
 
 
 def statement(name: str) -> str:
