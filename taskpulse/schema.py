@@ -1,4 +1,4 @@
-"""Column contract of a task export and the fixed vocabularies of the reports."""
+"""Required columns of a task export and the fixed vocabularies of the reports."""
 
 from __future__ import annotations
 

@@ -13,7 +13,7 @@ LINE_KEY = ("file_id", "line_no")
 
 
 def missing_columns(headers: Column) -> Column:
-    """Required export columns absent from a header row, in contract order.
+    """Required export columns absent from a header row, in their listed order.
 
     Headers are trimmed and compared case-sensitively; order and extra
     names do not matter.
