@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from taskpulse.llm import fingerprints, lengths, packing, rules, wavelet
+from taskpulse.llm import archives, fingerprints, lengths, mixing, packing, quality, repeats, rules, wavelet
 from taskpulse.llm.encoding import tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -39,3 +40,26 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def voted_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of all documents by weighed votes of rules."""
     return rules.judge_quality(documents(spark, root))
+
+
+def classified_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents with the quality classifier."""
+    docs, labels = documents(spark, root).select("doc_id", "text"), spark.read.parquet(f"{root}/labels.parquet")
+    return quality.classify(docs, labels).select("doc_id", "held_out", "score", "predicted")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Mix the sources of all documents to their target weights."""
+    return mixing.taken_words(documents(spark, root))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages, index the captures and read every record back."""
+    captures = archives.write_archives(spark.read.parquet(f"{root}/pages.parquet"))
+    return archives.read_archives(spark, archives.write_index(captures))
+
+
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Remove repeated 400-byte strings from all documents."""
+    found = repeats.remove_repeats(documents(spark, root))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
