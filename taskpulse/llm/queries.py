@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskpulse.llm import archives, fingerprints, lengths, mixing, packing, quality, repeats, rules, wavelet
+from taskpulse.llm import archives, fingerprints, lengths, mixing, packing, quality, repeats, rules, similarity, wavelet
 from taskpulse.llm.encoding import tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -63,3 +63,8 @@ def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Remove repeated 400-byte strings from all documents."""
     found = repeats.remove_repeats(documents(spark, root))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of all documents whose four-word shingles are 85 % alike."""
+    return similarity.jaccard_components(documents(spark, root), words=4, percent=85)
