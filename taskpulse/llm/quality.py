@@ -113,7 +113,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str, metadata: tuple[str, .
               .orderBy(F.xxhash64("_id"), "_id").limit(sample))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, most=4 << 20):
+        for batch in blocks(batches, most=1 << 20):
             x = features(batch.column("text"), [batch.column(f"_m{k}").to_numpy(zero_copy_only=False) for k in range(len(metadata))])
             at = pa.array(x.at, pa.int32())
             yield pa.RecordBatch.from_arrays(
@@ -135,7 +135,7 @@ def score(docs: DataFrame, model: FactorisationMachine, metadata: tuple[str, ...
     names = [c for c in docs.columns if c != "score"]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, most=4 << 20):
+        for batch in blocks(batches, most=1 << 20):
             more = [batch.column(f"_m{k}").to_numpy(zero_copy_only=False) for k in range(len(metadata))]
             found = shared.value.score(features(batch.column("text"), more)).astype(np.float64)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(found)], [*names, "score"])

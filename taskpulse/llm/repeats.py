@@ -73,7 +73,7 @@ def find_anchors(docs: DataFrame) -> DataFrame:
     """Per document its size, a digest of its text, and its anchors."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, most=4 << 20):
+        for batch in blocks(batches, most=1 << 20):
             data, at = text_bytes(batch.column("text"))
             found, text = anchors(data, at)
             raw = data.tobytes()
@@ -194,7 +194,7 @@ def find_contexts(docs: DataFrame, candidates: DataFrame, buckets: int) -> DataF
     (``bucket``, ``run``), and the context ids of each document's anchors."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, most=4 << 20):
+        for batch in blocks(batches, most=1 << 20):
             runs, ids = defaultdict(dict), []
             for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist()):
                 raw, own = (text or "").encode(), []
