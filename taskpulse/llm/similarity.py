@@ -6,8 +6,8 @@ which documents cannot be near each other:
 1. Single shingles are the first pivots. Two documents that link share one of
    the first few shingles of each, in an order that puts common ones last;
    documents are copied to the regions of those shingles only. Counts of
-   shingles in ``CELLS`` classes are further pivots: their differences never
-   exceed the number of shingles that two documents do not share.
+   shingles in hash cells are further pivots: their differences never exceed
+   the number of shingles that two documents do not share.
 2. What passes is joined to islands. Within an island, documents are pivots:
    everyone belongs to the nearest one, and also visits the regions in which a
    document within the threshold may be at home. Regions are split in the same
@@ -32,10 +32,14 @@ from taskpulse.llm.encoding import blocks, offsets_of
 from taskpulse.llm.hashing import run_hashes, text_bytes, word_hashes
 from taskpulse.llm.shared import stored
 
+#: Cells of a small document; larger ones have twice as many, and so on, at
+#: least one for ``PER_CELL`` shingles, as else chance would hide differences.
 CELLS = 64
+PER_CELL = 20
 BUCKETS = 1 << 16
-#: Members of a region or island that one task compares with each other.
-BLOCK = 4096
+#: Members of a region, and of an island, that form one block.
+REGION_BLOCK = 4096
+ISLAND_BLOCK = 1024
 #: Members that are joined pair by pair, without further pivots.
 SMALL = 64
 
@@ -46,7 +50,7 @@ def common_levels(docs: DataFrame, words: int) -> np.ndarray:
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
-        for batch in blocks(batches, most=4 << 20):
+        for batch in blocks(batches, most=1 << 20):
             found, _ = run_hashes(*word_hashes(*text_bytes(batch.column("text")), fold=True), words)
             total += np.bincount((found >> np.uint64(4) & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS, dtype=np.int32)), pa.array(total)], ["class", "n"])
@@ -68,18 +72,23 @@ def shingle_sets(texts: pa.Array, words: int, levels: np.ndarray) -> Iterator[np
         yield np.unique(found[low:high])
 
 
+def cell_count(size: int) -> int:
+    return CELLS << max(0, (size - 1) // (CELLS * PER_CELL)).bit_length()
+
+
 def describe_sets(docs: DataFrame, words: int, percent: int, levels: np.ndarray) -> DataFrame:
     """Per document the size and a digest of its set, the shingles whose
     regions it visits, and its counts per cell."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, most=4 << 20):
+        for batch in blocks(batches, most=1 << 20):
             sizes, digests, first, cells = [], [], [], []
             for s in shingle_sets(batch.column("text"), words, levels):
                 sizes.append(len(s))
                 digests.append(xxhash.xxh3_128_digest(s.tobytes()))
                 first.append(s[:len(s) + 1 - -(-percent * len(s) // 100)] if len(s) else s)
-                count = np.bincount((s & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS)
+                count = cell_count(len(s))
+                count = np.bincount((s & np.uint64(count - 1)).astype(np.int64), minlength=count)
                 cells.append(np.minimum(count, 255).astype(np.uint8).tobytes())
             lists = pa.ListArray.from_arrays(pa.array(offsets_of(np.array([len(x) for x in first])), pa.int32()),
                                              pa.array(np.concatenate(first).view(np.int64)))
@@ -91,11 +100,11 @@ def describe_sets(docs: DataFrame, words: int, percent: int, levels: np.ndarray)
         rows, "doc_id long, n_shingles long, digest binary, pivots array<long>, cells binary")
 
 
-def in_blocks(members: DataFrame, group: str, size: str) -> DataFrame:
-    """Deal groups of over ``BLOCK`` members out: ``side`` is a member's own
+def in_blocks(members: DataFrame, group: str, size: str, most: int) -> DataFrame:
+    """Deal groups of over ``most`` members out: ``side`` is a member's own
     block, and it goes to the tasks of all pairs (``low``, ``high``) of that
     block with another one or itself. Small groups are one block."""
-    count = F.ceil(F.col(size) / BLOCK).cast("int")
+    count = F.ceil(F.col(size) / most).cast("int")
     members = members.withColumn("side", F.pmod(F.xxhash64("doc_id"), count).cast("int"))
     members = members.withColumn("_other", F.explode(F.sequence(F.lit(0), count - 1)))
     return members.withColumns({"low": F.least("side", "_other"), "high": F.greatest("side", "_other")}).drop("_other", size).withColumn(
@@ -124,16 +133,42 @@ def most_apart(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return a + b - 2 * -(-percent * (a + b) // (100 + percent))
 
 
+class CellCounts:
+    """Counts per cell of many documents, compared at the coarser of two."""
+
+    def __init__(self, cells: list[bytes]):
+        self.width = np.array([len(c) for c in cells])
+        self.place, self.counts = {}, {}
+        read = lambda rows, width: np.frombuffer(b"".join([cells[i] for i in rows]), np.uint8).reshape(-1, width).astype(np.int16)
+        for width in np.unique(self.width).tolist():
+            own, finer = np.flatnonzero(self.width == width), np.flatnonzero(self.width == 2 * width)
+            folded = read(finer, 2 * width)
+            folded = np.minimum(folded[:, :width] + folded[:, width:], 255)
+            self.counts[width] = np.concatenate([read(own, width), folded])
+            self.place[width] = np.zeros(len(cells), np.int64)
+            self.place[width][np.concatenate([own, finer])] = np.arange(len(own) + len(finer))
+
+    def apart(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """For pairs of documents (their cells differ by one doubling at most)
+        a number of shingles that only one of the two has, at least."""
+        width, found = np.minimum(self.width[x], self.width[y]), np.zeros(len(x), np.int64)
+        for w in np.unique(width).tolist():
+            some = np.flatnonzero(width == w)
+            for part in np.array_split(some, len(some) * w // (1 << 22) + 1):
+                found[part] = np.abs(self.counts[w][self.place[w][x[part]]] - self.counts[w][self.place[w][y[part]]]).sum(1)
+        return found
+
+
 def find_islands(sets: DataFrame, percent: int) -> DataFrame:
     """Documents (``node``) that may link with others, by island (``root``)."""
     regions = sets.select("doc_id", F.explode("pivots").alias("pivot"))
     regions = regions.withColumn("members", F.count("*").over(Window.partitionBy("pivot"))).where("members > 1")
-    members = in_blocks(regions, "pivot", "members").join(sets.select("doc_id", "n_shingles", "cells"), "doc_id")
+    members = in_blocks(regions, "pivot", "members", REGION_BLOCK).join(sets.select("doc_id", "n_shingles", "cells"), "doc_id")
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, 1 << 16):
             task, ids, size = (table[c].to_numpy() for c in ("task", "doc_id", "n_shingles"))
-            cells = np.frombuffer(b"".join(table["cells"].to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
+            cells = CellCounts(table["cells"].to_pylist())
             side, split = table["side"].to_numpy(), table["low"].to_numpy() != table["high"].to_numpy()
             one, other, rows, step = [], [], np.arange(len(ids)), 1
             while len(rows):
@@ -143,8 +178,7 @@ def find_islands(sets: DataFrame, percent: int) -> DataFrame:
                 twin = rows + step
                 for k in range(0, len(rows), 1 << 16):
                     x, y = rows[k:k + (1 << 16)], twin[k:k + (1 << 16)]
-                    apart = np.abs(cells[x] - cells[y]).sum(1)
-                    good = (apart <= most_apart(size[x], size[y], percent)) & (~split[x] | (side[x] != side[y]))
+                    good = (cells.apart(x, y) <= most_apart(size[x], size[y], percent)) & (~split[x] | (side[x] != side[y]))
                     one.append(x[good])
                     other.append(y[good])
                 step += 1
@@ -171,12 +205,12 @@ def pair_intersections(sets: list[np.ndarray]) -> np.ndarray:
         has = np.zeros((len(sets), 2048), np.float32)
         has[row[part], column[part] - low] = 1
         common += has @ has.T
-    return common.astype(np.int64)
+    return common.astype(np.int32)
 
 
 def metric_join(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """All ordered pairs (i, j) of different sets that link, each once."""
-    size = np.array([len(s) for s in sets])
+    size = np.array([len(s) for s in sets], np.int32)
     reach, found = 2 * (1 - percent / 100) + 1e-9, []
     open_regions = [(np.arange(len(sets)), np.ones(len(sets), bool))]  # members, and who is at home
     while open_regions:
@@ -212,14 +246,16 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     one shingle; null, empty and blank texts have none and link with nothing."""
     levels = common_levels(docs, words)
     found = stored(describe_sets(docs, words, percent, levels), "shingle-sets")
-    texts = found.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("one"), F.count("*").alias("copies"))
+    texts = found.where("n_shingles > 0").groupBy("digest").agg(
+        F.min("doc_id").alias("one"), F.count("*").alias("copies"), F.max("n_shingles").alias("shingles"))
     texts = stored(texts, "distinct-sets")
     ones = found.join(texts.select(F.col("one").alias("doc_id")), "doc_id", "left_semi")
     islands = find_islands(ones, percent)
     islands = islands.unionByName(islands.select(F.col("root").alias("node"), "root").distinct())
-    islands = islands.join(texts.select(F.col("one").alias("node"), "copies"), "node")
-    sizes = islands.groupBy("root").agg(F.count("*").alias("members"))
-    islands = stored(islands.join(sizes, "root").withColumnRenamed("node", "doc_id"), "islands")
+    islands = islands.join(texts.select(F.col("one").alias("node"), "copies", "shingles"), "node")
+    # A document of many shingles weighs as several members.
+    sizes = islands.groupBy("root").agg(F.sum(F.ceil(F.col("shingles") / 1024)).alias("members"))
+    islands = stored(islands.join(sizes, "root").drop("shingles").withColumnRenamed("node", "doc_id"), "islands")
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, 1 << 9):
@@ -238,10 +274,10 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                 yield pa.RecordBatch.from_arrays([pa.array(ids[low:high]), pa.array(ids[low:high][order][label[place]]), pa.array(links)],
                                                  ["node", "root", "links"])
 
-    members = docs.select("doc_id", "text").join(in_blocks(islands, "root", "members"), "doc_id")
+    members = docs.select("doc_id", "text").join(in_blocks(islands, "root", "members", ISLAND_BLOCK), "doc_id")
     joined = members.repartition("task").sortWithinPartitions("task").mapInArrow(join, "node long, root long, links long")
     joined = stored(joined, "joined")
-    if islands.where(F.col("members") > BLOCK).isEmpty():
+    if islands.where(F.col("members") > ISLAND_BLOCK).isEmpty():
         roots = joined.select("node", "root")
     else:
         roots = connected(joined.select(F.col("node").alias("a"), F.col("root").alias("b")))
