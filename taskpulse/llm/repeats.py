@@ -32,7 +32,7 @@ from taskpulse.llm.hashing import STEP, mix, powers, text_bytes
 from taskpulse.llm.shared import stored
 
 LENGTH = 400
-GRAM = 100
+GRAM = 200
 #: Places where the anchor of a string may stand.
 PLACES = LENGTH - GRAM + 1
 BYTE_VALUES = np.random.default_rng(30).integers(1, 2**63, 256, np.uint64)
@@ -171,19 +171,23 @@ def repeated_offsets(members: list[tuple[bytes, tuple[int, int, bytes]]]) -> np.
     for i, (suffix, (_, _, before)) in enumerate(members):
         left[i], right[i] = len(before), len(suffix)
         span[i, PLACES - 1 - len(before):PLACES - 1 + len(suffix)] = np.frombuffer(before + suffix, np.uint8)
-    sums = np.cumsum(BYTE_VALUES[span] * POWERS, axis=1, dtype=np.uint64)
-    sums = np.concatenate([np.zeros((len(members), 1), np.uint64), sums], axis=1)
-    strings = sums[:, LENGTH:] - sums[:, :-LENGTH]
-    back = PLACES - 1 - np.arange(PLACES)
-    whole = (left[:, None] >= back) & (right[:, None] >= LENGTH - back)
-    twice = whole & (np.array([copies for _, (_, copies, _) in members]) > 1)[:, None]
-    if len(members) == 2:
-        return twice | (whole[0] & whole[1] & (strings[0] == strings[1]))
-    for k in np.flatnonzero(whole.sum(0) > 1):
-        rows = np.flatnonzero(whole[:, k])
-        _, where, counts = np.unique(strings[rows, k], return_inverse=True, return_counts=True)
-        twice[rows[counts[where] > 1], k] = True
-    return twice
+    strings = np.empty((PLACES, len(members)), np.uint64)
+    for k in range(0, len(members), 2048):
+        sums = np.zeros((len(span[k:k + 2048]), span.shape[1] + 1), np.uint64)
+        np.cumsum(BYTE_VALUES[span[k:k + 2048]] * POWERS, axis=1, out=sums[:, 1:])
+        strings[:, k:k + 2048] = (sums[:, LENGTH:] - sums[:, :-LENGTH]).T
+    back = PLACES - 1 - np.arange(PLACES)[:, None]
+    whole = (left >= back) & (right >= LENGTH - back)
+    # Places beyond the ends of a text get values that no other row has.
+    strings = np.where(whole, strings, mix(np.arange(1, len(members) + 1, dtype=np.uint64)))
+    order = np.argsort(strings, axis=1)
+    ranked = np.take_along_axis(strings, order, axis=1)
+    same = np.zeros((PLACES, len(members) + 1), bool)
+    same[:, 1:-1] = ranked[:, 1:] == ranked[:, :-1]
+    twice = np.empty_like(whole)
+    np.put_along_axis(twice, order, same[:, 1:] | same[:, :-1], axis=1)
+    copies = np.array([copies for _, (_, copies, _) in members])
+    return ((twice | (copies > 1)) & whole).T
 
 
 POWERS = powers(PLACES - 1 + LENGTH)
