@@ -274,7 +274,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                 yield pa.RecordBatch.from_arrays([pa.array(ids[low:high]), pa.array(ids[low:high][order][label[place]]), pa.array(links)],
                                                  ["node", "root", "links"])
 
-    members = docs.select("doc_id", "text").join(in_blocks(islands, "root", "members", ISLAND_BLOCK), "doc_id")
+    # Islands grow with the corpus, so their texts meet them in a shuffle at every size.
+    dealt = in_blocks(islands, "root", "members", ISLAND_BLOCK).hint("merge")
+    members = docs.select("doc_id", "text").join(dealt, "doc_id")
     joined = members.repartition("task").sortWithinPartitions("task").mapInArrow(join, "node long, root long, links long")
     joined = stored(joined, "joined")
     if islands.where(F.col("members") > ISLAND_BLOCK).isEmpty():
