@@ -100,12 +100,13 @@ def duration_value(num: Column, hms: Column) -> Column:
     sec = to_number(strip(F.get(hms, 2)))
     from_hms = F.when(
         (F.size(hms) >= 3) & h.isNotNull() & m.isNotNull() & sec.isNotNull(),
-        (h * 3600 + m * 60).cast("double") + sec,
+        h.cast("double") * 3600 + m.cast("double") * 60 + sec,
     )
     out = F.when(num.isNotNull(), F.when(num > 0, num * 24 * 3600).otherwise(F.lit(0.0))).when(
         hms.isNotNull(), from_hms
     )
-    return F.coalesce(out, F.lit(0.0))
+    # A number too large for a double is no duration either.
+    return F.coalesce(F.nullif(F.nullif(out, F.lit(float("inf"))), F.lit(float("-inf"))), F.lit(0.0))
 
 
 def duration_seconds(raw: Column) -> Column:

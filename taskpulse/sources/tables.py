@@ -21,16 +21,5 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The landed export lines.
-
-    A large table arrives in many file splits and is read in parallel as
-    it is. A table stored in fewer splits than the cluster has cores (one
-    file of one row group, say) would be cleaned by a handful of tasks, so
-    it is spread over the cores first, by a hash of the line key (a
-    deterministic shuffle that only small inputs pay).
-    """
-    lines = read_table(spark, root, TASK_EXPORT)
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores, "file_id", "line_no")
-    return lines
+    """The landed export lines, read as they are split."""
+    return read_table(spark, root, TASK_EXPORT)

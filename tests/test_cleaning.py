@@ -119,3 +119,10 @@ def test_normalize_keeps_every_line(spark, tiny, odd):
     for root in (tiny, odd):
         raw = jobs.lines(spark, root)
         assert jobs.tasks(spark, root).count() == raw.count()
+
+
+def test_huge_durations_are_no_durations(spark):
+    cells = [("9999999999999999:00:00", 9999999999999999 * 3600.0), ("1e999", 0.0), ("0:00:1e999", 0.0), ("0.5", 43200.0)]
+    lines = spark.createDataFrame([(1, i, c) for i, (c, _) in enumerate(cells)], "file_id bigint, line_no bigint, Task_Duration string")
+    got = normalize.normalize_tasks(lines).orderBy("line_no").select("duration_s").collect()
+    assert [r[0] for r in got] == [v for _, v in cells]
