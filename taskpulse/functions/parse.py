@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from taskpulse.functions.text import DECIMAL_RE, INT_RE, NUMBER_RE, strip, to_int, to_number
+from taskpulse.functions.text import DECIMAL_RE, INT_RE, NUMBER_RE, finite, strip, to_int, to_number
 
 # Spreadsheet day serials (1900 date system) count days from this date.
 _SERIAL_EPOCH = "TIMESTAMP_NTZ'1899-12-30 00:00:00'"
@@ -28,7 +28,7 @@ _MS_PER_DAY = 86_400_000
 ISO_RE = (
     r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
     r"(?:[ T][0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2}(?:\.[0-9]+)?)?)?)"
-    r"(?:Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
 SLASH_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
@@ -79,22 +79,16 @@ def run_time_value(num: Column, iso: Column, iso_form: Column, slash: Column, mi
     )
 
 
-def run_time(raw: Column) -> Column:
-    """Last-run cell to ``timestamp_ntz`` in one expression (for small inputs;
-    the cleaning job uses the two-step form)."""
-    p = run_time_parts(strip(raw))
-    return run_time_value(p["num"], p["iso"], p["iso_form"], p["slash"], p["missing"])
-
-
 def duration_parts(s: Column) -> dict[str, Column]:
     """Pieces of a stripped duration cell: the number it spells (if any)
     and its ``:``-separated parts."""
     return {"num": to_number(s), "hms": F.when(s.contains(":"), F.split(s, ":"))}
 
 
-def duration_value(num: Column, hms: Column) -> Column:
+def duration_reading(num: Column, hms: Column) -> Column:
     """Duration in seconds: a number is a fraction of a day (positive only);
-    ``H:M:S[.f]`` text reads its first three parts; anything else is 0."""
+    ``H:M:S[.f]`` text reads its first three parts. Anything else, and what is
+    too large for a double, is null."""
     h = to_int(strip(F.get(hms, 0)))
     m = to_int(strip(F.get(hms, 1)))
     sec = to_number(strip(F.get(hms, 2)))
@@ -102,17 +96,14 @@ def duration_value(num: Column, hms: Column) -> Column:
         (F.size(hms) >= 3) & h.isNotNull() & m.isNotNull() & sec.isNotNull(),
         h.cast("double") * 3600 + m.cast("double") * 60 + sec,
     )
-    out = F.when(num.isNotNull(), F.when(num > 0, num * 24 * 3600).otherwise(F.lit(0.0))).when(
+    return finite(F.when(num.isNotNull(), F.when(num > 0, num * 24 * 3600).otherwise(F.lit(0.0))).when(
         hms.isNotNull(), from_hms
-    )
-    # A number too large for a double is no duration either.
-    return F.coalesce(F.nullif(F.nullif(out, F.lit(float("inf"))), F.lit(float("-inf"))), F.lit(0.0))
+    ))
 
 
-def duration_seconds(raw: Column) -> Column:
-    """Duration cell to seconds in one expression."""
-    p = duration_parts(strip(raw))
-    return duration_value(p["num"], p["hms"])
+def duration_value(num: Column, hms: Column) -> Column:
+    """Duration in seconds, 0 when it can't be read."""
+    return F.coalesce(duration_reading(num, hms), F.lit(0.0))
 
 
 def row_count(s: Column) -> Column:

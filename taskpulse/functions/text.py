@@ -48,6 +48,11 @@ def to_number(c: Column) -> Column:
     return F.when(c.rlike(NUMBER_RE), c.try_cast("double"))
 
 
+def finite(c: Column) -> Column:
+    """The number, or null when it is infinite."""
+    return F.nullif(F.nullif(c, F.lit(float("inf"))), F.lit(float("-inf")))
+
+
 def shorten(c: Column, keep: int, limit: int) -> Column:
     """``c`` when it has at most ``limit`` characters, else its first
     ``keep`` characters followed by an ellipsis."""

@@ -10,13 +10,14 @@ same job; column pruning keeps only what they need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from taskpulse.functions import formats as fmt
 from taskpulse.functions import parse
 from taskpulse.functions.schedule import category_of
-from taskpulse.functions.text import split_ws, strip
+from taskpulse.functions.text import finite, split_ws, strip, to_number
 from taskpulse.schema import EXPORT_COLUMNS, TASK_COLUMNS
 
 KEY = ("file_id", "line_no")
@@ -85,6 +86,13 @@ def normalize_tasks(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return add_display_columns(out).select(*extra, *TASK_COLUMNS)
 
 
+def task_schema(spark: SparkSession, extra: str = "") -> StructType:
+    """Schema of the task table, after the columns that ``extra`` declares."""
+    names = tuple(c.split()[0] for c in extra.split(",") if c)
+    raw = spark.createDataFrame([], ", ".join(filter(None, [extra, "file_id bigint, line_no bigint"])))
+    return normalize_tasks(raw, extra=names).schema
+
+
 def clean_run_times(raw: DataFrame) -> DataFrame:
     """Last-run cell as ``last_run`` (timestamp_ntz or null)."""
     return normalize_tasks(raw).select(*KEY, "last_run")
@@ -120,3 +128,21 @@ def add_display_columns(tasks: DataFrame) -> DataFrame:
     return tasks.withColumn("duration_display", fmt.duration_text(F.col("duration_s"))).withColumn(
         "rows_display", fmt.compact_count(F.col("rows_affected"))
     )
+
+
+def unreadable_cells(raw: DataFrame) -> DataFrame:
+    """Run-time, duration and row-count cells that hold something which
+    cleaning can't read and turns into null or zero, as stored."""
+    date, duration, count = (strip(F.col(c)) for c in ("Task_Last_Run_Date", "Task_Duration", "Rows_Affected_Total"))
+    read = {
+        "Task_Last_Run_Date": (date, parse.run_time_value(**parse.run_time_parts(date))),
+        "Task_Duration": (duration, parse.duration_reading(**parse.duration_parts(duration))),
+        "Rows_Affected_Total": (count, finite(to_number(count))),
+    }
+    absent = {"Task_Last_Run_Date": ("", "N/A", "Never Run")}
+    cells = F.array(*[
+        F.when(value.isNull() & ~cell.isin(*absent.get(name, ("", "N/A"))),
+               F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value")))
+        for name, (cell, value) in read.items()
+    ])
+    return with_export_columns(raw).select(*KEY, F.inline(F.filter(cells, lambda c: c.isNotNull())))

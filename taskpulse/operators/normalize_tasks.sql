@@ -21,9 +21,9 @@ parts AS (
     SELECT
         *,
         CASE WHEN regexp_full_match(rd, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(rd AS DOUBLE) END AS rd_num,
-        regexp_extract(rd, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(?:\.([0-9]+))?)?)?(?:Z|[+-][0-9]{2}:?[0-9]{2})?$',
+        regexp_extract(rd, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(?:\.([0-9]+))?)?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?$',
                        ['y', 'mo', 'd', 'h', 'mi', 's', 'f']) AS iso,
-        regexp_full_match(rd, '([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(?:\.([0-9]+))?)?)?(?:Z|[+-][0-9]{2}:?[0-9]{2})?') AS is_iso,
+        regexp_full_match(rd, '([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(?:\.([0-9]+))?)?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?') AS is_iso,
         regexp_extract(rd, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', ['a', 'b', 'y']) AS sl,
         regexp_full_match(rd, '([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})') AS is_slash,
         CASE WHEN sc = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(sc, '[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\pZ]+') END AS cf,

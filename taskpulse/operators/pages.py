@@ -4,8 +4,8 @@ A page shows several sections (KPI tiles, charts, tables). Each page
 operator returns all of them in one DataFrame with the columns
 ``request_id`` (set on sections that belong to one saved request), ``section``,
 ``position`` (order inside the section), ``item`` (what a row is about),
-``value`` (its main figure) and ``text`` (its display text). The sections
-are the report operators themselves, so a page is a union of small
+``value`` (its main figure), ``text`` (its display text) and ``file_id`` (set
+on tasks listed in file order; ``position`` is then the line). The sections are the report operators themselves, so a page is a union of small
 aggregates and bounded top-k lists plus the page's task table.
 """
 
@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from taskpulse.operators import durations, explore, failures, schedules, summary, views, volume
 
-COLUMNS = ("request_id", "section", "position", "item", "value", "text")
-
-
 def _text(c: Column) -> Column:
     return c.cast("string")
 
@@ -39,17 +36,20 @@ def tiles(section: str, one_row: DataFrame, columns: list[str]) -> DataFrame:
         for i, c in enumerate(columns)
     ])
     return one_row.select(F.inline(rows)).select(
-        F.lit(None).cast("bigint").alias("request_id"), F.lit(section).alias("section"), "position", "item", "value", "text"
+        F.lit(None).cast("bigint").alias("request_id"), F.lit(section).alias("section"), "position", "item", "value", "text",
+        F.lit(None).cast("bigint").alias("file_id"),
     )
 
 
 def rows(section: str, df: DataFrame, position: Column, item: Column, value: Column, text: Column,
-         request_id: Column | None = None) -> DataFrame:
+         request_id: Column | None = None, file_id: Column | None = None) -> DataFrame:
     """A table section: one row per row of ``df``."""
-    rid = request_id if request_id is not None else F.lit(None).cast("bigint")
+    rid = request_id if request_id is not None else F.lit(None)
+    file = file_id if file_id is not None else F.lit(None)
     return df.select(
         rid.cast("bigint").alias("request_id"), F.lit(section).alias("section"), position.cast("bigint").alias("position"),
         _text(item).alias("item"), value.cast("double").alias("value"), _text(text).alias("text"),
+        file.cast("bigint").alias("file_id"),
     )
 
 
@@ -60,10 +60,9 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def overview_page(tasks: DataFrame, now: datetime | None = None) -> DataFrame:
+def overview_page(tasks: DataFrame, dags: DataFrame, now: datetime | None = None) -> DataFrame:
     """KPIs, platform health, freshness, state donut, top failing DAGs and
     the failed and blocked DAG alerts."""
-    dags = summary.dag_summary(tasks)
     kpis = summary.overview_kpis(tasks)
     top = failures.top_failing_dags(dags)
     failed = failures.failed_dag_alerts(dags, tasks)
@@ -87,7 +86,6 @@ def failures_page(tasks: DataFrame) -> DataFrame:
     """Failure KPIs, the failure timeline and the failed and
     upstream-failed task tables (in file order)."""
     listed = failures.failure_tasks(tasks)
-    ordered = listed.withColumn("_order", F.col("file_id") * F.lit(1 << 31) + F.col("line_no"))
     timeline = failures.failure_timeline(tasks)
     return _union([
         tiles("kpis", failures.failure_kpis(tasks),
@@ -95,19 +93,19 @@ def failures_page(tasks: DataFrame) -> DataFrame:
         rows("timeline", timeline, F.lit(None), F.concat_ws(" / ", "dag_id", "state_label"), F.col("n"),
              F.col("last_run").cast("string")),
         *[
-            rows(f"{state}_tasks", ordered.where(F.col("state") == state), F.col("_order"),
+            rows(f"{state}_tasks", listed.where(F.col("state") == state), F.col("line_no"),
                  F.concat_ws(" / ", "dag_id", "task_id"), F.lit(None),
-                 F.concat_ws(" · ", "script_name", "last_run_text", "duration_display", "schedule_description"))
+                 F.concat_ws(" · ", "script_name", "last_run_text", "duration_display", "schedule_description"),
+                 file_id=F.col("file_id"))
             for state in ("failed", "upstream_failed")
         ],
     ])
 
 
-def dag_explorer_page(requests: DataFrame, tasks: DataFrame) -> DataFrame:
+def dag_explorer_page(requests: DataFrame, tasks: DataFrame, dags: DataFrame) -> DataFrame:
     """For every saved explorer request: its searched and sorted DAG list
     with status dots, and, for the DAG it names, the detail card,
     reliability, composition and task table."""
-    dags = summary.dag_summary(tasks)
     found = views.search_dags(requests, dags)
     status = explore.dag_status(dags)
     listed = found.join(status, "dag_id")
@@ -124,9 +122,9 @@ def dag_explorer_page(requests: DataFrame, tasks: DataFrame) -> DataFrame:
                          "reliability"), F.col("request_id")),
         rows("composition", composition, F.col("position"), F.col("state_label"), F.col("n"), F.lit(None),
              F.col("request_id")),
-        rows("tasks", table, F.col("file_id") * F.lit(1 << 31) + F.col("line_no"), F.col("task_id"), F.lit(None),
+        rows("tasks", table, F.col("line_no"), F.col("task_id"), F.lit(None),
              F.concat_ws(" · ", "operator_type", "state_label", "last_run_text", "duration_display", "rows_text"),
-             F.col("request_id")),
+             F.col("request_id"), F.col("file_id")),
     ])
 
 
@@ -161,13 +159,13 @@ def performance_page(tasks: DataFrame) -> DataFrame:
     ])
 
 
-def schedule_page(tasks: DataFrame) -> DataFrame:
+def schedule_page(tasks: DataFrame, dags: DataFrame) -> DataFrame:
     """Schedule KPIs, category distribution, daily start hours and the
     per-DAG schedule table with descriptions."""
     firsts = schedules.first_row_per_dag(tasks)
     dist = schedules.schedule_distribution(firsts)
     hours = schedules.daily_start_hours(firsts)
-    table = schedules.schedule_table(summary.dag_summary(tasks))
+    table = schedules.schedule_table(dags)
     return _union([
         tiles("kpis", schedules.schedule_kpis(firsts), ["total_dags", "daily_dags", "intraday_dags"]),
         rows("distribution", dist, F.col("position"), F.col("schedule_category"), F.col("n"),

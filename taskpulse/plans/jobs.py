@@ -8,10 +8,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskpulse.operators import durations, explore, failures, normalize, pages, schedules, summary, views, volume
-from taskpulse.session import shared_dir
+from taskpulse.operators import durations, explore, failures, history, normalize, pages, schedules, summary, views, volume
+from taskpulse.session import output_dir
 from taskpulse.sources import export
 from taskpulse.sources.tables import EXPORT_FILES, REPORT_REQUESTS, read_lines, read_table
+from taskpulse.sources.versions import write_version
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
@@ -31,12 +32,12 @@ def tasks(spark: SparkSession, root: str) -> DataFrame:
     return normalize.normalize_tasks(lines(spark, root))
 
 
-def checkpointed_tasks(spark: SparkSession, root: str) -> DataFrame:
+def stored_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned task table written once to the shared folder, for jobs that
-    build many reports from it (each report then reads typed columns
-    instead of parsing the raw cells again)."""
-    shared_dir(spark)
-    return tasks(spark, root).checkpoint(eager=True)
+    build many reports from it: each report then reads the typed columns it
+    needs instead of parsing the raw cells again."""
+    cleaned = tasks(spark, root)
+    return spark.read.schema(cleaned.schema).parquet(write_version(cleaned, f"{output_dir(spark, root)}/page_tasks"))
 
 
 def dags(spark: SparkSession, root: str) -> DataFrame:
@@ -292,27 +293,57 @@ def volume_view_totals(spark, root):
 # Dashboard pages -------------------------------------------------------------
 
 # A page is built from many reports over the same tasks: the cleaned table
-# is checkpointed once and every section reads it.
+# is written once and every section reads it.
 
-def overview_page(spark, root):
-    return pages.overview_page(checkpointed_tasks(spark, root), FRESHNESS_AT)
+def overview_page(spark, root, now: datetime | None = None):
+    """``now`` is the time at which freshness is measured; the clock's by default."""
+    t = stored_tasks(spark, root)
+    return pages.overview_page(t, summary.dag_summary(t), now)
 
 
 def failures_page(spark, root):
-    return pages.failures_page(checkpointed_tasks(spark, root))
+    return pages.failures_page(stored_tasks(spark, root))
 
 
 def dag_explorer_page(spark, root):
-    return pages.dag_explorer_page(requests(spark, root), checkpointed_tasks(spark, root))
+    t = stored_tasks(spark, root)
+    return pages.dag_explorer_page(requests(spark, root), t, summary.dag_summary(t))
 
 
 def volume_page(spark, root):
-    return pages.volume_page(checkpointed_tasks(spark, root))
+    return pages.volume_page(stored_tasks(spark, root))
 
 
 def performance_page(spark, root):
-    return pages.performance_page(checkpointed_tasks(spark, root))
+    return pages.performance_page(stored_tasks(spark, root))
 
 
 def schedule_page(spark, root):
-    return pages.schedule_page(checkpointed_tasks(spark, root))
+    t = stored_tasks(spark, root)
+    return pages.schedule_page(t, summary.dag_summary(t))
+
+
+# Successive exports -----------------------------------------------------------
+
+def environment_summary(spark, root):
+    return history.environment_summary(files(spark, root), lines(spark, root))
+
+
+def rejected_files_report(spark, root):
+    return history.rejected_files_report(files(spark, root))
+
+
+def dag_state_history(spark, root):
+    return history.dag_state_history(files(spark, root), tasks(spark, root))
+
+
+def snapshot_changes(spark, root):
+    return history.snapshot_changes(files(spark, root), tasks(spark, root))
+
+
+def volume_tree_views(spark, root):
+    return volume.volume_tree_views(requests(spark, root), tasks(spark, root))
+
+
+def unreadable_cells(spark, root):
+    return normalize.unreadable_cells(lines(spark, root))

@@ -1,87 +1,99 @@
 """Jobs that write: ingest, publish, stream, export and the scheduled
-refresh. Each takes a Spark session and the folder holding the landed
-tables, writes new versions under the session's shared folder
-(``spark.checkpoint.dir``) and returns what the job reports."""
+refresh. Each takes a Spark session and the folder holding the landed tables
+and returns what the job reports. A job's output keeps its place in the shared
+folder (``taskpulse.session.output_dir``): a run adds a version, and readers see
+the version before it until the new one is complete."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from taskpulse.operators import pages, summary
-from taskpulse.plans.jobs import files, lines, requests, tasks
-from taskpulse.session import shared_dir
+from taskpulse.operators import history, pages, summary
+from taskpulse.operators.normalize import task_schema
+from taskpulse.plans.jobs import files, lines, requests, stored_tasks, tasks
+from taskpulse.session import output_dir
 from taskpulse.sources import sinks, snapshots
 from taskpulse.sources.tables import EXPORT_FILES, table_path
-from taskpulse.sources.versions import new_version, write_version
+from taskpulse.sources.versions import commit, new_version, read_latest, write_version
 from taskpulse.streaming import refresh
 
 
-def work_dir(spark: SparkSession, job: str) -> str:
-    """Output folder of one run of ``job`` in the shared folder."""
-    return f"{shared_dir(spark)}/taskpulse/{job}/{uuid.uuid4().hex}"
-
-
 def ingest_export(spark: SparkSession, root: str) -> DataFrame:
     """Validate every landed file, report rejected ones, write the cleaned
     lines of accepted files as a new task-table version and return it."""
-    tasks_path, _ = snapshots.ingest(lines(spark, root), files(spark, root), work_dir(spark, "ingest"))
-    return spark.read.parquet(tasks_path)
+    target = f"{output_dir(spark, root)}/ingest"
+    snapshots.ingest(lines(spark, root), files(spark, root), target)
+    return read_latest(spark, f"{target}/tasks", task_schema(spark))
 
 
 def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every landed file and the active file of each
     environment; the active snapshot is written as a new version."""
-    outcomes, _ = snapshots.publish(lines(spark, root), files(spark, root), work_dir(spark, "publish"))
-    return outcomes
+    return snapshots.publish(lines(spark, root), files(spark, root), output_dir(spark, root))
+
+
+def active_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The active snapshot as last published: ``environment`` and the task
+    table; no rows before the first publication."""
+    return read_latest(spark, f"{output_dir(spark, root)}/snapshot", task_schema(spark, "environment string"))
 
 
 def snapshot_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Run the refresh stream over everything landed so far and return each
-    environment's active rows."""
-    target = work_dir(spark, "stream")
-    query = refresh.start(spark, table_path(root, EXPORT_FILES), lines(spark, root), target, f"{target}/_checkpoint")
-    query.awaitTermination()
+    """Run the refresh stream over all files that landed since its last run
+    and return each environment's active rows. File records are only ever
+    added to the table; one that was taken is not read again."""
+    target = f"{output_dir(spark, root)}/stream"
+    refresh.start(spark, table_path(root, EXPORT_FILES), lambda: lines(spark, root), target).awaitTermination()
     return refresh.active_rows(spark, target)
 
 
+def run_history(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the runs that published exports report into the stored history
+    and return it."""
+    target = f"{output_dir(spark, root)}/run_history"
+    found = history.reported_runs(files(spark, root), tasks(spark, root))
+    merged = history.merge_runs(read_latest(spark, target, found.schema), found)
+    write_version(merged, target)
+    return read_latest(spark, target, found.schema).drop("reported_by")
+
+
 def export_report(spark: SparkSession, root: str) -> DataFrame:
     """Write every saved request's export and return its name. The cleaned
     tasks are written once and every export reads that version."""
-    target = work_dir(spark, "exports")
-    cleaned = spark.read.parquet(write_version(tasks(spark, root), f"{target}/tasks"))
-    sinks.write_exports(requests(spark, root), cleaned, f"{target}/exports")
-    return sinks.report_names(requests(spark, root), cleaned)
-
-
-def report_tables(requests: DataFrame, t: DataFrame) -> dict[str, DataFrame]:
-    """The report table of each page (see ``taskpulse.operators.pages``)
-    plus the DAG summary, over one snapshot's cleaned tasks."""
-    return {
-        "dag_summary": summary.dag_summary(t),
-        "overview": pages.overview_page(t),
-        "failures": pages.failures_page(t),
-        "explorer": pages.dag_explorer_page(requests, t),
-        "volume": pages.volume_page(t),
-        "performance": pages.performance_page(t),
-        "schedule": pages.schedule_page(t),
-    }
+    version = sinks.write_exports(requests(spark, root), stored_tasks(spark, root), f"{output_dir(spark, root)}/exports")
+    return spark.read.parquet(f"{version}/manifest").select("request_id", "report_name")
+
+
+def export_dag_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the task table of every DAG picked in the explorer and return the
+    exports' names and sizes."""
+    version = sinks.write_dag_tables(requests(spark, root), stored_tasks(spark, root), f"{output_dir(spark, root)}/dag_tables")
+    return spark.read.parquet(f"{version}/manifest").drop("path")
 
 
 def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled entry point: publish newly landed files, write the active
-    snapshot as a new version, rewrite every page's report tables and the
+    snapshot as a new version, rewrite every page's report table and the
     saved exports from it, and return the snapshot's DAG summary."""
-    target = work_dir(spark, "refresh")
-    _, snapshot_path = snapshots.publish(lines(spark, root), files(spark, root), target)
+    publish_snapshot(spark, root)
     # Reports read the written version, not the lineage that produced it.
-    active = spark.read.parquet(snapshot_path).drop("environment")
-    version = new_version(f"{target}/reports")
-    for name, df in report_tables(requests(spark, root), active).items():
-        df.write.mode("errorifexists").parquet(f"{version}/{name}")
-    sinks.write_exports(requests(spark, root), active, f"{target}/exports")
-    return spark.read.parquet(f"{version}/dag_summary")
-
-
-
+    active = active_snapshot(spark, root).drop("environment")
+    asked = requests(spark, root)
+    target = f"{output_dir(spark, root)}/reports"
+    version = new_version(target)
+    summed = summary.dag_summary(active)
+    summed.write.parquet(f"{version}/dag_summary")
+    dags = spark.read.schema(summed.schema).parquet(f"{version}/dag_summary")
+    reports = {
+        "overview": pages.overview_page(active, dags),
+        "failures": pages.failures_page(active),
+        "explorer": pages.dag_explorer_page(asked, active, dags),
+        "volume": pages.volume_page(active),
+        "performance": pages.performance_page(active),
+        "schedule": pages.schedule_page(active, dags),
+    }
+    for name, report in reports.items():
+        report.write.parquet(f"{version}/{name}")
+    commit(spark, version)
+    sinks.write_exports(asked, active, f"{output_dir(spark, root)}/exports")
+    return dags

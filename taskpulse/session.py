@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -47,3 +48,10 @@ def shared_dir(spark: SparkSession) -> str:
     path = tempfile.mkdtemp(prefix="taskpulse-")
     sc.setCheckpointDir(path)
     return (sc.getCheckpointDir() or path).rstrip("/")
+
+
+def output_dir(spark: SparkSession, root: str) -> str:
+    """Lasting output folder of the jobs over the tables under ``root``: every
+    session with the same ``spark.checkpoint.dir`` gets the same one."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/taskpulse/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"

@@ -56,11 +56,6 @@ def validate_export(files: DataFrame, lines: DataFrame) -> DataFrame:
     return out.withColumn("message", message)
 
 
-def accepted_files(files: DataFrame) -> DataFrame:
-    """Files whose headers carry all required columns."""
-    return files.where(F.size(missing_columns(F.col("headers"))) == 0)
-
-
 def source_metadata(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Name and modification time of every file that contributes lines,
     with the caption ``Source : name  ·  maj DD/MM HH:MM``."""

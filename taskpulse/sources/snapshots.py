@@ -29,56 +29,35 @@ def landing_order() -> list[Column]:
     return [F.col("landed_at").asc(), F.col("file_id").asc()]
 
 
-def file_outcomes(files: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+def file_outcomes(files: DataFrame) -> DataFrame:
     """Outcome of every landed file, and which file is each environment's
     active snapshot.
 
-    ``previous`` optionally carries, per environment, the last file taken
-    before these ones (``environment, file_name, size_bytes, modified_at,
-    landed_at, file_id``) and the active file then (``active_file_id``):
-    the state a stream keeps between batches. It takes part in the repeat
-    check and keeps its active file when no new file is published.
-
     Returns ``file_id, environment, outcome, missing_columns, is_active``.
     """
-    sig = ["file_name", "size_bytes", "modified_at"]
-    rows = files.select("file_id", "environment", *sig, "landed_at", missing_columns(F.col("headers")).alias("_missing"),
-                        F.lit(False).alias("_seed"), F.lit(None).cast("bigint").alias("_prev_active"))
-    if previous is not None:
-        seeds = previous.select(
-            "file_id", "environment", *sig, "landed_at", F.array().cast("array<string>").alias("_missing"),
-            F.lit(True).alias("_seed"), F.col("active_file_id").alias("_prev_active"),
-        )
-        rows = rows.unionByName(seeds)
-    w = Window.partitionBy("environment").orderBy(*landing_order())
-    before = F.lag(F.struct(*sig)).over(w)
-    repeat = before.isNotNull() & F.coalesce(before == F.struct(*sig), F.lit(False))
-    outcome = (
-        F.when(repeat, F.lit(SKIPPED))
-        .when(F.size("_missing") > 0, F.lit(REJECTED))
-        .otherwise(F.lit(PUBLISHED))
-    )
-    judged = rows.withColumn("outcome", outcome)
-    env = Window.partitionBy("environment")
-    key = F.struct("landed_at", "file_id")
-    last_published = F.max(F.when(~F.col("_seed") & (F.col("outcome") == PUBLISHED), key)).over(env)
-    prev_active = F.max("_prev_active").over(env)
-    judged = judged.select(
-        "*",
-        F.coalesce((key == last_published), F.lit(False)).alias("_is_last"),
-        last_published.isNull().alias("_none_new"),
-        prev_active.alias("_env_prev_active"),
-    )
-    is_active = F.col("_is_last") | (F.col("_none_new") & (F.col("file_id") == F.col("_env_prev_active")))
-    return judged.where(~F.col("_seed")).select(
+    content = F.struct("file_name", "size_bytes", "modified_at")
+    landing = Window.partitionBy("environment").orderBy(*landing_order())
+    judged = files.select(
+        "file_id", "environment", "landed_at", missing_columns(F.col("headers")).alias("_missing"),
+        F.coalesce(F.lag(content).over(landing) == content, F.lit(False)).alias("_repeat"),
+    ).withColumn("outcome", F.when(F.col("_repeat"), SKIPPED).when(F.size("_missing") > 0, REJECTED).otherwise(PUBLISHED))
+    place = F.struct("landed_at", "file_id")
+    newest = F.max(F.when(F.col("outcome") == PUBLISHED, place)).over(Window.partitionBy("environment"))
+    return judged.select(
         "file_id",
         "environment",
         "outcome",
-        F.when(F.col("outcome") == REJECTED, F.array_join("_missing", ", ")).otherwise(F.lit("")).alias("missing_columns"),
-        F.coalesce(is_active, F.lit(False)).alias("is_active"),
+        F.when(F.col("outcome") == REJECTED, F.array_join("_missing", ", ")).otherwise("").alias("missing_columns"),
+        F.coalesce(place == newest, F.lit(False)).alias("is_active"),
     )
 
 
+def published_files(files: DataFrame) -> DataFrame:
+    """Records of the files that became a snapshot, superseded ones included."""
+    kept = file_outcomes(files).where(F.col("outcome") == PUBLISHED).select("file_id")
+    return files.join(kept, "file_id", "left_semi")
+
+
 def active_lines(lines: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Lines of each environment's active file, with the environment."""
     active = outcomes.where("is_active").select("file_id", "environment")
@@ -96,24 +75,21 @@ def accepted_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(ok, "file_id", "left_semi")
 
 
-def ingest(lines: DataFrame, files: DataFrame, target: str) -> tuple[str, str]:
+def ingest(lines: DataFrame, files: DataFrame, target: str) -> None:
     """Validate every landed file, write the rejected ones with their
-    missing columns, and write the cleaned lines of the accepted ones as a
-    new version of the task table. Returns (task table version, rejection
-    report version)."""
+    missing columns (``rejected_files``), and write the cleaned lines of the
+    accepted ones (``tasks``), each as a new version under ``target``."""
     checked = files.select("file_id", "file_name", missing_columns(F.col("headers")).alias("missing"))
     rejected = checked.where(F.size("missing") > 0).select(
         "file_id", "file_name", F.array_join("missing", ", ").alias("missing_columns")
     )
-    report = write_version(rejected, f"{target}/rejected_files")
-    tasks = write_version(normalize_tasks(accepted_lines(lines, files)), f"{target}/tasks")
-    return tasks, report
+    write_version(rejected, f"{target}/rejected_files")
+    write_version(normalize_tasks(accepted_lines(lines, files)), f"{target}/tasks")
 
 
-def publish(lines: DataFrame, files: DataFrame, target: str) -> tuple[DataFrame, str]:
-    """Decide every file's outcome and write the active snapshot of every
-    environment as a new version (partitioned by environment). Returns the
-    outcomes and the snapshot version's path."""
+def publish(lines: DataFrame, files: DataFrame, target: str) -> DataFrame:
+    """Write the active snapshot of every environment as a new version under
+    ``target`` and return every file's outcome."""
     outcomes = file_outcomes(files)
-    path = write_version(active_snapshot(lines, outcomes), f"{target}/snapshot", partition_by=("environment",))
-    return outcomes, path
+    write_version(active_snapshot(lines, outcomes), f"{target}/snapshot", partition_by=("environment",))
+    return outcomes

@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 PREFIX = "v="
 
@@ -60,7 +61,17 @@ def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ())
     return path
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version of the table at ``root``, if any."""
+def commit(spark: SparkSession, version: str) -> None:
+    """Mark a version that holds several tables as complete, once all of them
+    are written."""
+    fs, path = _fs(spark, f"{version}/_SUCCESS")
+    fs.create(path, True).close()
+
+
+def read_latest(spark: SparkSession, root: str, schema: StructType, table: str = "") -> DataFrame:
+    """The newest committed version of the table at ``root`` (or of one table
+    of a set of them); no rows while there is no version."""
     path = latest_version(spark, root)
-    return spark.read.parquet(path) if path else None
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/{table}").select(schema.names)

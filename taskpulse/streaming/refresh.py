@@ -1,33 +1,32 @@
 """Keep each environment's active snapshot current as export files land.
 
-The landed-file records are read as a stream with a declared schema. Each
-micro-batch, in ``foreachBatch``:
-
-1. reads the state the previous batches left (per environment: the last
-   file taken, for the repeat check, and the active file with the batch
-   folder holding its cleaned rows);
-2. decides the outcome of the batch's files with the same rules as the
-   batch publisher (``taskpulse.sources.snapshots.file_outcomes``);
-3. writes the cleaned lines of every newly active file, with their
-   environment, under ``snapshots/batch={id}``, then the outcomes, then
-   the new state under ``state/batch={id}``.
-
-All writes of a batch go to folders named by the batch id and overwrite
-them, so a batch re-run after a failure rewrites the same content; the
-stream's checkpoint records which files each batch holds and which batches
-committed, so a restart resumes without losing or repeating a file. An
-environment's snapshot is replaced whole, by pointing the state at a new
-batch folder, never by editing rows in place.
+The landed-file records are read as a stream with a declared schema; a
+file's lines must be in place when its record lands. Each micro-batch:
+
+1. adds its records to those of all earlier batches and judges all files by
+   the rules of the batch publisher (``taskpulse.sources.snapshots``), so a
+   file that is delivered late takes its place in landing order;
+2. writes the cleaned lines of every newly active file, read at that moment,
+   under ``snapshots/batch={id}``;
+3. writes the records with their outcomes, and the batch that holds each
+   file's rows, under ``files/batch={id}``. Readers follow the newest one, so
+   a snapshot is replaced whole or not at all.
+
+A batch that is run again after a failure overwrites its own folders with
+the same content, and the stream's checkpoint records which records each
+batch holds: a restart neither loses nor repeats a file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from taskpulse.operators.normalize import normalize_tasks
+from taskpulse.operators.normalize import normalize_tasks, task_schema
 from taskpulse.sources.snapshots import file_outcomes
 
 # Schema of the landed-file records.
@@ -41,62 +40,36 @@ FILES_SCHEMA = StructType([
     StructField("headers", ArrayType(StringType())),
 ])
 
-STATE_COLUMNS = ("environment", "file_id", "file_name", "size_bytes", "modified_at", "landed_at",
-                 "active_file_id", "snapshot_batch")
-
 
-def _batches(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed ``batch={id}`` folders under ``root``."""
+def _newest_files(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
+    """File records as the last committed batch (before batch ``before``)
+    left them."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
+    path = jvm.org.apache.hadoop.fs.Path(f"{target}/files")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return {}
-    out = {}
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out[int(name[len("batch="):])] = status.getPath().toString()
-    return out
-
-
-def _state_before(spark: SparkSession, target: str, batch_id: int) -> DataFrame | None:
-    done = {k: v for k, v in _batches(spark, f"{target}/state").items() if k < batch_id}
+        return None
+    done = {int(s.getPath().getName().removeprefix("batch=")): s.getPath().toString()
+            for s in fs.listStatus(path) if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))}
+    done = {batch: folder for batch, folder in done.items() if before is None or batch < before}
     return spark.read.parquet(done[max(done)]) if done else None
 
 
-def apply_batch(files: DataFrame, batch_id: int, lines: DataFrame, target: str) -> None:
+def apply_batch(files: DataFrame, batch_id: int, read_lines: Callable[[], DataFrame], target: str) -> None:
     """Process one micro-batch of landed files (see the module docstring)."""
-    spark = files.sparkSession
-    previous = _state_before(spark, target, batch_id)
-    outcomes = file_outcomes(files, previous)
-    newly_active = outcomes.where("is_active").select("file_id", "environment")
-
-    snapshot = normalize_tasks(lines.join(newly_active, "file_id"), extra=("environment",))
-    snapshot.write.mode("overwrite").parquet(f"{target}/snapshots/batch={batch_id}")
-    outcomes.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{target}/outcomes/batch={batch_id}")
-
-    last = files.groupBy("environment").agg(
-        F.max_by(F.struct("file_id", "file_name", "size_bytes", "modified_at", "landed_at"),
-                 F.struct("landed_at", "file_id")).alias("f")
-    ).select("environment", "f.*")
-    fresh = newly_active.select("environment", F.col("file_id").alias("active_file_id"),
-                                F.lit(batch_id).alias("snapshot_batch"))
-    if previous is None:
-        state = last.join(fresh, "environment", "left")
-    else:
-        kept = previous.join(last.select("environment"), "environment", "left_anti")
-        carried = previous.select("environment", "active_file_id", "snapshot_batch")
-        touched = last.join(fresh, "environment", "left").join(
-            carried.withColumnRenamed("active_file_id", "_pa").withColumnRenamed("snapshot_batch", "_pb"),
-            "environment", "left",
-        ).select(
-            "environment", "file_id", "file_name", "size_bytes", "modified_at", "landed_at",
-            F.coalesce("active_file_id", "_pa").alias("active_file_id"),
-            F.coalesce("snapshot_batch", "_pb").alias("snapshot_batch"),
-        )
-        state = kept.select(*STATE_COLUMNS).unionByName(touched.select(*STATE_COLUMNS))
-    state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{target}/state/batch={batch_id}")
+    known = files.dropDuplicates(["file_id"]).withColumn("held_in", F.lit(None).cast("bigint"))
+    earlier = _newest_files(files.sparkSession, target, before=batch_id)
+    if earlier is not None:
+        earlier = earlier.select(known.columns)
+        known = earlier.unionByName(known.join(earlier, "file_id", "left_anti"))
+    judged = known.join(file_outcomes(known).drop("environment"), "file_id")
+    fresh = F.col("is_active") & F.col("held_in").isNull()
+
+    active = judged.where(fresh).select("file_id", "environment")
+    rows = normalize_tasks(read_lines().join(active, "file_id"), extra=("environment",))
+    rows.write.mode("overwrite").parquet(f"{target}/snapshots/batch={batch_id}")
+    judged.withColumn("held_in", F.when(fresh, F.lit(batch_id)).otherwise(F.col("held_in"))).write.mode(
+        "overwrite").parquet(f"{target}/files/batch={batch_id}")
 
 
 def _source_folder(spark: SparkSession, files_path: str) -> tuple[str, str | None]:
@@ -110,21 +83,22 @@ def _source_folder(spark: SparkSession, files_path: str) -> tuple[str, str | Non
     return files_path, None
 
 
-def start(spark: SparkSession, files_path: str, lines: DataFrame, target: str, checkpoint: str,
+def start(spark: SparkSession, files_path: str, read_lines: Callable[[], DataFrame], target: str,
           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the refresh stream over the landed-file records at
-    ``files_path``. With ``available_now`` it processes what has landed and
-    stops; otherwise it keeps running."""
+    ``files_path``; ``read_lines`` gives the export lines in place when it is
+    called. The stream keeps its progress under ``target`` and resumes from
+    there. With ``available_now`` it processes what has landed and stops;
+    otherwise it keeps running."""
     reader = spark.readStream.schema(FILES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     folder, pattern = _source_folder(spark, files_path)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    stream = reader.parquet(folder)
-    writer = stream.writeStream.foreachBatch(lambda df, i: apply_batch(df, i, lines, target)).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = reader.parquet(folder).writeStream.foreachBatch(
+        lambda batch, number: apply_batch(batch, number, read_lines, target)
+    ).option("checkpointLocation", f"{target}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -132,13 +106,10 @@ def start(spark: SparkSession, files_path: str, lines: DataFrame, target: str, c
 def active_rows(spark: SparkSession, target: str) -> DataFrame:
     """Cleaned rows of every environment's active file, as of the last
     committed batch: ``environment`` plus the task-table columns."""
-    done = _batches(spark, f"{target}/state")
-    if not done:
-        return spark.createDataFrame([], StructType([StructField("environment", StringType())]))
-    state = spark.read.parquet(done[max(done)]).where(F.col("active_file_id").isNotNull())
-    snaps = spark.read.parquet(f"{target}/snapshots")
-    chosen = state.select(
-        "environment", F.col("active_file_id").alias("file_id"), F.col("snapshot_batch").alias("batch")
-    )
-    rows = snaps.join(chosen, ["environment", "file_id", "batch"], "left_semi")
-    return rows.drop("batch").select("environment", *[c for c in rows.columns if c not in ("environment", "batch")])
+    schema = task_schema(spark, "environment string")
+    files = _newest_files(spark, target)
+    if files is None:
+        return spark.createDataFrame([], schema)
+    chosen = files.where("is_active").select("file_id", F.col("held_in").alias("batch"))
+    rows = spark.read.schema(StructType([*schema, StructField("batch", LongType())])).parquet(f"{target}/snapshots")
+    return rows.join(chosen, ["file_id", "batch"], "left_semi").select(schema.names)

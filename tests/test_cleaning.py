@@ -126,3 +126,18 @@ def test_huge_durations_are_no_durations(spark):
     lines = spark.createDataFrame([(1, i, c) for i, (c, _) in enumerate(cells)], "file_id bigint, line_no bigint, Task_Duration string")
     got = normalize.normalize_tasks(lines).orderBy("line_no").select("duration_s").collect()
     assert [r[0] for r in got] == [v for _, v in cells]
+
+
+def test_unreadable_cells_are_listed_as_stored(spark):
+    """Invented cells: the first line reads well, the others don't."""
+    lines = spark.createDataFrame(
+        [(1, 1, "Never Run", "0:00:00", " -3 "), (1, 2, "2026-02-30", " 12:30", "1,234"),
+         (1, 3, "2026-02-03T04:05+0200", "1e999", "1e999"), (1, 4, None, "N/A", "99999999999999999999"),
+         (1, 5, "12", "9999999999999999:00:00", "inf")],
+        "file_id bigint, line_no bigint, Task_Last_Run_Date string, Task_Duration string, Rows_Affected_Total string")
+    got = {(r.line_no, r.column_name, r.raw_value) for r in normalize.unreadable_cells(lines).collect()}
+    assert got == {
+        (2, "Task_Last_Run_Date", "2026-02-30"), (2, "Task_Duration", " 12:30"), (2, "Rows_Affected_Total", "1,234"),
+        (3, "Task_Last_Run_Date", "2026-02-03T04:05+0200"), (3, "Task_Duration", "1e999"), (3, "Rows_Affected_Total", "1e999"),
+        (5, "Task_Last_Run_Date", "12"), (5, "Rows_Affected_Total", "inf"),
+    }

@@ -4,14 +4,16 @@ and exports."""
 from __future__ import annotations
 
 import os
-import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from taskpulse.operators.normalize import normalize_tasks
-from taskpulse.plans import jobs
+from taskpulse.operators.normalize import task_schema
+from taskpulse.plans import jobs, pipeline
+from taskpulse.schema import EXPORT_COLUMNS
 from taskpulse.sources import sinks, snapshots
-from taskpulse.sources.versions import committed_versions, latest_version, write_version
+from taskpulse.sources.versions import committed_versions, latest_version, read_latest, write_version
 from taskpulse.streaming import refresh
 
 
@@ -29,8 +31,7 @@ def test_versions_are_read_newest_committed_first(spark, scratch):
 
 
 def test_repeats_rejects_and_late_files(spark):
-    required = ["DAG_ID", "Task_ID", "Operator_Type", "Bash_Script_Name", "Schedule_Cron", "Task_State",
-                "Task_Last_Run_Date", "Task_Duration", "Rows_Affected_Total", "Owner"]
+    required = list(EXPORT_COLUMNS)
     rows = [
         (1, "a", "x.xls", 10, "2026-01-01 00:00:00", "2026-01-01 01:00:00", required),
         (2, "a", "x.xls", 10, "2026-01-01 00:00:00", "2026-01-02 01:00:00", required),  # repeat of 1
@@ -52,47 +53,90 @@ def test_repeats_rejects_and_late_files(spark):
     }
 
 
-def test_stream_survives_restarts_and_matches_batch(spark, tiny):
-    files = jobs.files(spark, tiny).orderBy("landed_at", "file_id").collect()
-    lines = jobs.lines(spark, tiny)
-    want = _sorted(snapshots.active_snapshot(lines, snapshots.file_outcomes(jobs.files(spark, tiny))),
-                   "environment", "file_id", "line_no", "state", "last_run")
-    land = tempfile.mkdtemp(prefix="landing-")
-    target = tempfile.mkdtemp(prefix="stream-")
-    schema = refresh.FILES_SCHEMA
+def _land(spark, land, records):
+    for r in records:
+        spark.createDataFrame([r], refresh.FILES_SCHEMA).coalesce(1).write.parquet(f"{land}/file={r.file_id}")
 
-    def land_files(batch):
-        for r in batch:
-            spark.createDataFrame([r], schema).coalesce(1).write.parquet(f"{land}/file={r.file_id}")
 
+def test_stream_survives_restarts_and_matches_batch(spark, tiny, scratch):
+    """Half of the files, with their lines, land before a restart; the records
+    arrive newest first."""
+    files = sorted(jobs.files(spark, tiny).collect(), key=lambda r: (r.landed_at, r.file_id), reverse=True)
+    columns = ("environment", "file_id", "line_no", "state", "last_run")
+    want = _sorted(snapshots.active_snapshot(jobs.lines(spark, tiny), snapshots.file_outcomes(jobs.files(spark, tiny))), *columns)
+    land, stored, target = f"{scratch}/files", f"{scratch}/lines", f"{scratch}/stream"
     half = len(files) // 2
-    land_files(files[:half])
-    refresh.start(spark, f"{land}/*", lines, target, f"{target}/_checkpoint", files_per_batch=1).awaitTermination()
-    land_files(files[half:])
-    refresh.start(spark, f"{land}/*", lines, target, f"{target}/_checkpoint", files_per_batch=1).awaitTermination()
-    # A restart with nothing new changes nothing.
-    refresh.start(spark, f"{land}/*", lines, target, f"{target}/_checkpoint", files_per_batch=1).awaitTermination()
-    got = _sorted(refresh.active_rows(spark, target), "environment", "file_id", "line_no", "state", "last_run")
-    assert got == want
+    for part in (files[:half], files[half:], []):
+        ids = [r.file_id for r in part]
+        jobs.lines(spark, tiny).where(F.col("file_id").isin(*ids)).write.mode("append").parquet(stored)
+        _land(spark, land, part)
+        refresh.start(spark, f"{land}/*", lambda: spark.read.parquet(stored), target, files_per_batch=1).awaitTermination()
+    assert _sorted(refresh.active_rows(spark, target), *columns) == want
+
+
+def test_running_stream_reads_lines_that_land_later(spark, tiny, scratch):
+    first, second = jobs.files(spark, tiny).where(F.size("headers") >= 10).orderBy("landed_at").limit(2).collect()
+    lines, stored = jobs.lines(spark, tiny), f"{scratch}/lines"
+    _land(spark, f"{scratch}/files", [first])
+    lines.where(F.col("file_id") == first.file_id).write.parquet(stored)
+    read = lambda: spark.read.parquet(stored)
+    for number, record in enumerate([first, second]):
+        if number:
+            lines.where(F.col("file_id") == second.file_id).write.mode("append").parquet(stored)
+        refresh.apply_batch(spark.createDataFrame([record], refresh.FILES_SCHEMA), number, read, f"{scratch}/stream")
+    both = spark.createDataFrame([first, second], refresh.FILES_SCHEMA)
+    want = snapshots.active_snapshot(lines, snapshots.file_outcomes(both))
+    assert want.count() > 0
+    assert _sorted(refresh.active_rows(spark, f"{scratch}/stream"), "file_id", "line_no") == _sorted(want, "file_id", "line_no")
 
 
 def test_ingest_keeps_only_accepted_files(spark, tiny, scratch):
-    lines, files = jobs.lines(spark, tiny), jobs.files(spark, tiny)
-    path, rejected = snapshots.ingest(lines, files, scratch)
-    bad = {r.file_id for r in spark.read.parquet(rejected).collect()}
-    written = spark.read.parquet(path)
-    assert written.count() == lines.where(~F.col("file_id").isin(*bad)).count() if bad else lines.count()
-    assert written.columns == normalize_tasks(lines).columns
-
-
-def test_exports_follow_request_filters(spark, tiny, scratch):
-    tasks = jobs.tasks(spark, tiny)
-    requests = jobs.requests(spark, tiny)
-    manifest = sinks.write_exports(requests, tasks, scratch).collect()
-    asked = {r.request_id for r in requests.where(F.col("page").isin(*sinks.PAGES)).collect()}
-    assert {m.request_id for m in manifest} == asked
-    for m in manifest:
-        if m.page == "failures" and "request_id=" in m.path:
-            req = requests.where(F.col("request_id") == m.request_id).first()
-            rows = spark.read.option("header", True).csv(m.path).collect()
-            assert all(r.dag_id in req.dag_ids for r in rows)
+    lines = jobs.lines(spark, tiny)
+    files = jobs.files(spark, tiny)
+    bad = files.agg(F.min("file_id")).first()[0]
+    files = files.withColumn("headers", F.when(F.col("file_id") == bad, F.array(F.lit("DAG_ID"))).otherwise(F.array(*map(F.lit, EXPORT_COLUMNS))))
+    snapshots.ingest(lines, files, scratch)
+    rejected = read_latest(spark, f"{scratch}/rejected_files", StructType.fromDDL("file_id bigint, missing_columns string"))
+    assert [tuple(r) for r in rejected.collect()] == [(bad, ", ".join(EXPORT_COLUMNS[1:]))]
+    written = read_latest(spark, f"{scratch}/tasks", task_schema(spark))
+    assert written.count() == lines.where(F.col("file_id") != bad).count()
+
+
+def test_readers_keep_the_old_version_until_a_new_one_is_complete(spark, scratch):
+    schema = spark.range(1).schema
+    assert read_latest(spark, scratch, schema).count() == 0
+    write_version(spark.range(3), scratch)
+    fails = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        write_version(fails, scratch)
+    assert read_latest(spark, scratch, schema).count() == 3
+
+
+def test_refresh_without_an_accepted_file_has_no_rows(spark, tiny, scratch):
+    jobs.lines(spark, tiny).limit(20).write.parquet(f"{scratch}/task_export.parquet")
+    jobs.files(spark, tiny).withColumn("headers", F.array(F.lit("x"))).write.parquet(f"{scratch}/export_files.parquet")
+    jobs.requests(spark, tiny).limit(5).write.parquet(f"{scratch}/report_requests.parquet")
+    assert pipeline.refresh_reports(spark, scratch).count() == 0
+
+
+def test_every_request_has_its_export(spark, tiny, scratch):
+    tasks, requests = jobs.stored_tasks(spark, tiny), jobs.requests(spark, tiny)
+    version = sinks.write_exports(requests, tasks, scratch)
+    assert committed_versions(spark, scratch)
+    manifest = {m.request_id: m for m in spark.read.parquet(f"{version}/manifest").collect()}
+    asked = {r.request_id: r for r in requests.collect()}
+    assert manifest.keys() == asked.keys()
+    sizes = {r.dag_id: r["count"] for r in tasks.groupBy("dag_id").count().collect()}
+    failed = {r.dag_id: r["count"] for r in tasks.where("state in ('failed', 'upstream_failed')").groupBy("dag_id").count().collect()}
+    for key, entry in manifest.items():
+        request = asked[key]
+        assert os.path.isdir(entry.path) and entry.report_name.startswith(request.title)
+        names = set(request.dag_ids or [])
+        if request.page not in ("explorer", "failures"):
+            continue
+        got = spark.read.options(header=True, escape='"', multiLine=True).csv(entry.path)
+        if request.page == "failures":
+            assert got.count() == sum(n for dag, n in failed.items() if dag in names or not names)
+        elif names:
+            assert got.columns == list(sinks.DAG_TABLE_HEADERS.values())
+            assert got.count() == sizes.get(request.dag_ids[0], 0)
