@@ -102,7 +102,7 @@ def test_pages_hold_their_sections_and_agree_with_the_reports(spark, tiny):
     from taskpulse.operators import pages
 
     t = jobs.tasks(spark, tiny)
-    overview = pages.overview_page(t, dt.datetime(2026, 7, 4))
+    overview = pages.overview_page(t, summary.dag_summary(t), dt.datetime(2026, 7, 4))
     sections = {r.section for r in overview.select("section").distinct().collect()}
     assert sections == {"kpis", "health", "freshness", "state_donut", "top_failing_dags", "failed_dag_alerts",
                         "blocked_dag_alerts"}
@@ -110,8 +110,8 @@ def test_pages_hold_their_sections_and_agree_with_the_reports(spark, tiny):
     assert tiles["total_tasks"] == t.count()
     volume_tiles = {r.item: r.value for r in pages.volume_page(t).where("section = 'kpis'").collect()}
     assert volume_tiles["tasks_with_rows"] == t.where("rows_affected > 0").count()
-    schedule = pages.schedule_page(t)
+    schedule = pages.schedule_page(t, summary.dag_summary(t))
     assert schedule.where("section = 'table'").count() == t.select("dag_id").distinct().count()
-    explorer = pages.dag_explorer_page(jobs.requests(spark, tiny), t)
+    explorer = pages.dag_explorer_page(jobs.requests(spark, tiny), t, summary.dag_summary(t))
     listed = explorer.where("section = 'dags'").groupBy("request_id").count().collect()
     assert all(r["count"] > 0 for r in listed)
