@@ -1,22 +1,27 @@
 """Remove byte strings that the corpus holds more than once.
 
-Every byte covered by a string of ``LENGTH`` bytes that also starts anywhere
+Every byte covered by a string of a given length that also starts anywhere
 else is removed. The search sorts suffixes, but only those that matter:
 
 1. Each string of that length contains an anchor, the place of its smallest
    local hash; equal strings have it at the same offset. Only anchors whose
-   next ``GRAM`` bytes occur twice or more can lie in a repeated string.
+   next bytes, a gram of half the length, occur twice or more can lie in a
+   repeated string.
 2. Tasks sort the suffixes at these anchors and exchange the sorted runs
    front-coded: each suffix as the length of the prefix that it shares with
    the one before it, and the rest.
 3. A loser tree merges the runs. It carries the shared prefix lengths along,
    so bytes known to be equal are never compared again.
-4. Among neighbours that share at least ``GRAM`` bytes, the strings around
-   the anchor are compared at every offset.
+4. Among neighbours that share at least a gram, the strings around the anchor
+   are compared at every offset.
+
+Passages of a number of words are found in the same way, by the fewest bytes
+that so many words can have, and then compared word by word.
 """
 
 from __future__ import annotations
 
+import re
 import struct
 from collections import defaultdict
 from collections.abc import Iterator
@@ -32,52 +37,57 @@ from taskpulse.llm.hashing import STEP, mix, powers, text_bytes
 from taskpulse.llm.shared import stored
 
 LENGTH = 400
-GRAM = 200
-#: Places where the anchor of a string may stand.
-PLACES = LENGTH - GRAM + 1
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 BYTE_VALUES = np.random.default_rng(30).integers(1, 2**63, 256, np.uint64)
 HEAD = struct.Struct("<HHHIQQ")  # shared prefix, rest, left context, copies, context id
 
 
-def sliding_places(data: np.ndarray) -> np.ndarray:
-    """For each start of ``PLACES`` neighbouring positions, the position whose
+def gram_and_places(length: int) -> tuple[int, int]:
+    """For strings of ``length`` bytes: the size of a gram, and the number of
+    places where the anchor of a string may stand."""
+    return length // 2, length - length // 2 + 1
+
+
+def sliding_places(data: np.ndarray, places: int) -> np.ndarray:
+    """For each start of ``places`` neighbouring positions, the position whose
     next eight bytes have the smallest hash (the first, if equal)."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     words = np.ndarray((len(data),), "<u8", padded.data, strides=(1,)).copy()
     keys = (mix(words) & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(data), dtype=np.uint64)
-    rows = -(-len(keys) // PLACES) + 1
-    full = np.full(rows * PLACES, np.iinfo(np.uint64).max, np.uint64)
+    rows = -(-len(keys) // places) + 1
+    full = np.full(rows * places, np.iinfo(np.uint64).max, np.uint64)
     full[:len(keys)] = keys
-    full = full.reshape(rows, PLACES)
+    full = full.reshape(rows, places)
     ahead = np.minimum.accumulate(full, axis=1).ravel()
     behind = np.minimum.accumulate(full[:, ::-1], axis=1)[:, ::-1].ravel()
-    least = np.minimum(behind[:len(keys)], ahead[PLACES - 1:PLACES - 1 + len(keys)])
+    least = np.minimum(behind[:len(keys)], ahead[places - 1:places - 1 + len(keys)])
     return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def anchors(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Anchors of all strings of ``LENGTH`` bytes within a text, as positions
+def anchors(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors of all strings of ``length`` bytes within a text, as positions
     in ``data`` and as the numbers of their texts."""
     size = np.diff(at)
-    text = np.repeat(np.arange(len(size)), np.maximum(size - LENGTH + 1, 0))
+    text = np.repeat(np.arange(len(size)), np.maximum(size - length + 1, 0))
     if not len(text):
         return text, text
     counts = np.bincount(text, minlength=len(size))
     start = np.arange(len(text)) + np.repeat(at[:-1] - (np.cumsum(counts) - counts), counts)
-    found = sliding_places(data)[start]
+    found = sliding_places(data, gram_and_places(length)[1])[start]
     new = np.concatenate([[True], (np.diff(found) != 0) | (np.diff(text) != 0)])
     return found[new], text[new]
 
 
-def find_anchors(docs: DataFrame) -> DataFrame:
+def find_anchors(docs: DataFrame, length: int) -> DataFrame:
     """Per document its size, a digest of its text, and its anchors."""
+    gram, _ = gram_and_places(length)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, most=1 << 20):
             data, at = text_bytes(batch.column("text"))
-            found, text = anchors(data, at)
+            found, text = anchors(data, at, length)
             raw = data.tobytes()
-            grams = np.fromiter((xxhash.xxh3_64_intdigest(raw[a:a + GRAM]) for a in found.tolist()), np.uint64, len(found))
+            grams = np.fromiter((xxhash.xxh3_64_intdigest(raw[a:a + gram]) for a in found.tolist()), np.uint64, len(found))
             lists = pa.array(np.searchsorted(text, np.arange(len(at))), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(at)),
@@ -163,26 +173,28 @@ def merge_runs(runs: list[bytes]) -> Iterator[tuple[bytes, int, tuple[int, int,
             node //= 2
 
 
-def repeated_offsets(members: list[tuple[bytes, tuple[int, int, bytes]]]) -> np.ndarray:
-    """For contexts around equal grams: which of the ``PLACES`` strings that
-    contain the gram also occur elsewhere, first the one that begins leftmost."""
-    span = np.zeros((len(members), PLACES - 1 + LENGTH), np.uint8)
+def repeated_offsets(members: list[tuple[bytes, tuple[int, int, bytes]]], length: int) -> np.ndarray:
+    """For contexts around equal grams: which of the strings of ``length`` bytes
+    that contain the gram also occur elsewhere, first the one that begins leftmost."""
+    _, places = gram_and_places(length)
+    weights = powers(places - 1 + length)
+    span = np.zeros((len(members), places - 1 + length), np.uint8)
     left, right = np.zeros(len(members), np.int64), np.zeros(len(members), np.int64)
     for i, (suffix, (_, _, before)) in enumerate(members):
         left[i], right[i] = len(before), len(suffix)
-        span[i, PLACES - 1 - len(before):PLACES - 1 + len(suffix)] = np.frombuffer(before + suffix, np.uint8)
-    strings = np.empty((PLACES, len(members)), np.uint64)
+        span[i, places - 1 - len(before):places - 1 + len(suffix)] = np.frombuffer(before + suffix, np.uint8)
+    strings = np.empty((places, len(members)), np.uint64)
     for k in range(0, len(members), 2048):
         sums = np.zeros((len(span[k:k + 2048]), span.shape[1] + 1), np.uint64)
-        np.cumsum(BYTE_VALUES[span[k:k + 2048]] * POWERS, axis=1, out=sums[:, 1:])
-        strings[:, k:k + 2048] = (sums[:, LENGTH:] - sums[:, :-LENGTH]).T
-    back = PLACES - 1 - np.arange(PLACES)[:, None]
-    whole = (left >= back) & (right >= LENGTH - back)
+        np.cumsum(BYTE_VALUES[span[k:k + 2048]] * weights, axis=1, out=sums[:, 1:])
+        strings[:, k:k + 2048] = (sums[:, length:] - sums[:, :-length]).T
+    back = places - 1 - np.arange(places)[:, None]
+    whole = (left >= back) & (right >= length - back)
     # Places beyond the ends of a text get values that no other row has.
     strings = np.where(whole, strings, mix(np.arange(1, len(members) + 1, dtype=np.uint64)))
     order = np.argsort(strings, axis=1)
     ranked = np.take_along_axis(strings, order, axis=1)
-    same = np.zeros((PLACES, len(members) + 1), bool)
+    same = np.zeros((places, len(members) + 1), bool)
     same[:, 1:-1] = ranked[:, 1:] == ranked[:, :-1]
     twice = np.empty_like(whole)
     np.put_along_axis(twice, order, same[:, 1:] | same[:, :-1], axis=1)
@@ -190,12 +202,10 @@ def repeated_offsets(members: list[tuple[bytes, tuple[int, int, bytes]]]) -> np.
     return ((twice | (copies > 1)) & whole).T
 
 
-POWERS = powers(PLACES - 1 + LENGTH)
-
-
-def find_contexts(docs: DataFrame, candidates: DataFrame, buckets: int) -> DataFrame:
+def find_contexts(docs: DataFrame, candidates: DataFrame, buckets: int, length: int) -> DataFrame:
     """Rows of two kinds: sorted runs of the contexts of candidate anchors
     (``bucket``, ``run``), and the context ids of each document's anchors."""
+    gram, before = gram_and_places(length)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, most=1 << 20):
@@ -203,9 +213,9 @@ def find_contexts(docs: DataFrame, candidates: DataFrame, buckets: int) -> DataF
             for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist()):
                 raw, own = (text or "").encode(), []
                 for a in places:
-                    left, suffix = raw[max(0, a - PLACES + 1):a], raw[a:a + LENGTH]
+                    left, suffix = raw[max(0, a - before + 1):a], raw[a:a + length]
                     key = xxhash.xxh3_128_intdigest(left + suffix, len(left))
-                    run = runs[xxhash.xxh3_64_intdigest(suffix[:GRAM]) % buckets]
+                    run = runs[xxhash.xxh3_64_intdigest(suffix[:gram]) % buckets]
                     run[key] = (suffix, left, run[key][2] + 1 if key in run else 1)
                     own.append(key.to_bytes(16, "big"))
                 ids.append(own)
@@ -222,9 +232,10 @@ def find_contexts(docs: DataFrame, candidates: DataFrame, buckets: int) -> DataF
         rows, "bucket int, run binary, doc_id long, places array<long>, ids array<binary>")
 
 
-def merge_contexts(runs: DataFrame) -> DataFrame:
+def merge_contexts(runs: DataFrame, length: int) -> DataFrame:
     """Merge the runs of each bucket; returns per context id the offsets at
     which repeated strings begin, as ranges relative to the anchor."""
+    gram, places = gram_and_places(length)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = defaultdict(list)
@@ -237,12 +248,12 @@ def merge_contexts(runs: DataFrame) -> DataFrame:
 
             def close() -> None:
                 if len(group) > 1 or group and group[0][1][1] > 1:
-                    for (_, (key, _, _)), twice in zip(group, repeated_offsets(group)):
+                    for (_, (key, _, _)), twice in zip(group, repeated_offsets(group, length)):
                         edges = np.flatnonzero(np.diff(np.concatenate([[False], twice, [False]]).astype(np.int8)))
-                        found.extend((key.to_bytes(16, "big"), int(a) - PLACES + 1, int(b) - PLACES) for a, b in zip(edges[::2], edges[1::2]))
+                        found.extend((key.to_bytes(16, "big"), int(a) - places + 1, int(b) - places) for a, b in zip(edges[::2], edges[1::2]))
 
             for suffix, same, value in merge_runs(held.pop(bucket)):
-                if same < GRAM:
+                if same < gram:
                     close()
                     group = []
                 if same == len(suffix) and (twin := next((i for i in range(len(group) - 1, -1, -1) if group[i][1][0] == value[0]), None)) is not None:
@@ -257,11 +268,10 @@ def merge_contexts(runs: DataFrame) -> DataFrame:
     return runs.select("bucket", "run").repartition("bucket").mapInArrow(rows, "id binary, low long, high long")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Per document (``doc_id`` unique): ``n_bytes``, ``n_removed``, ``n_spans``
-    (removed runs) and ``kept``, the remaining bytes. A null text is empty; a
-    text under ``LENGTH`` bytes keeps all. A cut may fall inside a character."""
-    found = stored(find_anchors(docs), "anchors")
+def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+    """Per document with repeated strings of ``length`` bytes (at least 16):
+    ``_spans``, where they begin and end. Spans may overlap."""
+    found = stored(find_anchors(docs, length), "anchors")
     # Of equal texts one takes part in the search; all of them go as a whole.
     texts = found.groupBy("digest").agg(F.min("doc_id").alias("_one"), F.count("*").alias("_copies"))
     ones = found.join(texts.select(F.col("_one").alias("doc_id")), "doc_id", "left_semi")
@@ -270,30 +280,122 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     often = places.groupBy("gram").count().where("count > 1").select("gram")
     candidates = places.join(often, "gram").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    contexts = stored(find_contexts(docs, candidates, buckets), "contexts")
-    repeated = merge_contexts(contexts.where("run is not null"))
+    contexts = stored(find_contexts(docs, candidates, buckets, length), "contexts")
+    repeated = merge_contexts(contexts.where("run is not null"), length)
     own = contexts.where("run is null").select("doc_id", F.explode(F.arrays_zip("places", "ids")).alias("a"))
-    spans = own.join(repeated, F.col("a.ids") == F.col("id")).groupBy("doc_id").agg(F.collect_list(F.struct(
-        (F.col("a.places") + F.col("low")).alias("low"), (F.col("a.places") + F.col("high") + LENGTH).alias("high"))).alias("_spans"))
-    whole = found.join(texts.where("_copies > 1"), "digest").where(F.col("n_bytes") >= LENGTH).select(
+    spans = own.join(repeated, F.col("a.ids") == F.col("id")).select(
+        "doc_id", (F.col("a.places") + F.col("low")).alias("low"), (F.col("a.places") + F.col("high") + length).alias("high"))
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("_spans"))
+    whole = found.join(texts.where("_copies > 1"), "digest").where(F.col("n_bytes") >= length).select(
         "doc_id", F.array(F.struct(F.lit(0).cast("long").alias("low"), F.col("n_bytes").alias("high"))).alias("_spans"))
-    cuts = spans.join(whole, "doc_id", "left_anti").unionByName(whole)
+    return spans.join(whole, "doc_id", "left_anti").unionByName(whole)
+
+
+def joined(spans: list[dict] | None) -> list[tuple[int, int]]:
+    """The spans in order, those that touch or overlap as one."""
+    runs: list[tuple[int, int]] = []
+    for low, high in sorted((s["low"], s["high"]) for s in spans or ()):
+        if runs and low <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(runs[-1][1], high)
+        else:
+            runs.append((low, high))
+    return runs
+
+
+def batch_of(ddl: str, **columns: list) -> pa.RecordBatch:
+    """A batch with the columns of ``ddl``; those not given are null."""
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    kinds |= {f"array<{name}>": pa.list_(kind) for name, kind in kinds.items()}
+    names, count = dict(part.split() for part in ddl.split(", ")), len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([pa.array(columns[n], kinds[k]) if n in columns else pa.nulls(count, kinds[k])
+                                       for n, k in names.items()], list(names))
+
+
+#: Rows of two kinds: where pieces of a document begin and end, and how often a
+#: piece was seen, with one place of it.
+PIECES = "doc_id long, starts array<long>, ends array<long>, piece binary, copies long, start long"
+
+
+def counted(texts: list[tuple[int, bytes, np.ndarray, np.ndarray]]) -> dict[str, list]:
+    """Columns ``piece``, ``copies``, ``doc_id`` and ``start`` of the different
+    pieces of (id, text, starts, ends)."""
+    seen: dict[bytes, list[int]] = {}
+    for key, raw, starts, ends in texts:
+        for a, b in zip(starts.tolist(), ends.tolist()):
+            seen.setdefault(xxhash.xxh3_128_digest(raw[a:b]), [0, key, a])[0] += 1
+    copies, keys, places = zip(*seen.values()) if seen else ((), (), ())
+    return {"piece": list(seen), "copies": copies, "doc_id": keys, "start": places}
+
+
+def repeated_pieces(pieces: DataFrame) -> DataFrame:
+    """The spans (``doc_id``, ``low``, ``high``) of all pieces that occur more
+    than once. Only pieces that occur once go back to their documents, so no
+    task gets all places of a common one."""
+    once = pieces.where("piece is not null").groupBy("piece").agg(
+        F.sum("copies").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")).where("copies = 1")
+    once = once.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("start").alias("once"))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for key, starts, ends, once in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "starts", "ends", "once"))):
+                once = set(once or ())
+                found += [(key, *run) for run in joined([{"low": a, "high": b} for a, b in zip(starts, ends) if a not in once])]
+            ids, low, high = zip(*found) if found else ((), (), ())
+            yield batch_of("doc_id long, low long, high long", doc_id=ids, low=low, high=high)
+
+    return pieces.where("starts is not null").join(once, F.col("doc_id") == F.col("_id"), "left").select(
+        "doc_id", "starts", "ends", "once").mapInArrow(rows, "doc_id long, low long, high long")
+
+
+def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Per document ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for key, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "_spans"))):
-                raw, kept, at, runs = (text or "").encode(), [], 0, 0
-                for low, high in sorted((s["low"], s["high"]) for s in spans or ()):
-                    if low > at or not runs:
-                        kept.append(raw[at:low])
-                        runs += 1
-                    at = max(at, high)
-                kept = b"".join([*kept, raw[at:]])
-                out.append((key, len(raw), len(raw) - len(kept), runs, kept))
+                raw, runs = (text or "").encode(), joined(spans)
+                ends = [0, *(high for _, high in runs)]
+                kept = b"".join(raw[a:b] for a, b in zip(ends, [*(low for low, _ in runs), len(raw)]))
+                out.append((key, len(raw), len(raw) - len(kept), len(runs), kept))
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 5, types)],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.select("doc_id", "text").join(cuts, "doc_id", "left").mapInArrow(
+    return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Remove strings of ``length`` bytes that occur more than once. Per
+    document (``doc_id`` unique): ``n_bytes``, ``n_removed``, ``n_spans``
+    (removed runs) and ``kept``, the remaining bytes. A null text is empty; a
+    text under ``length`` bytes keeps all. A cut may fall inside a character."""
+    return without_spans(docs, repeated_spans(docs, length))
+
+
+def remove_passages(docs: DataFrame, words: int) -> DataFrame:
+    """Remove passages of over ``words`` words (at least 8) that occur more than
+    once, with equal white space between the words. Returns the columns of
+    ``remove_repeats``; cuts fall between words."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in blocks([batch], most=1 << 20):
+                texts = []
+                for key, text, spans in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "_spans"))):
+                    raw = (text or "").encode()
+                    at = np.array([m.span() for m in WORD.finditer(raw)], np.int64).reshape(-1, 2)
+                    first = [np.arange(np.searchsorted(at[:, 0], low), np.searchsorted(at[:, 1], high, "right") - words)
+                             for low, high in joined(spans)]
+                    first = np.concatenate(first)
+                    if len(first):
+                        texts.append((key, raw, at[first, 0], at[first + words, 1]))
+                yield batch_of(PIECES, doc_id=[t[0] for t in texts], starts=[t[2] for t in texts], ends=[t[3] for t in texts])
+                yield batch_of(PIECES, **counted(texts))
+
+    # A word and the space after it have two bytes or more.
+    near = docs.select("doc_id", "text").join(repeated_spans(docs, 2 * words + 1), "doc_id")
+    spans = repeated_pieces(stored(near.mapInArrow(rows, PIECES), "passages"))
+    return without_spans(docs, spans.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("_spans")))

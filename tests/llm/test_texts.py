@@ -7,8 +7,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from taskpulse.llm import archives, fingerprints, mixing, quality, repeats, rules, similarity
+from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -81,6 +84,26 @@ def test_repeats_match_every_string(docs, none, rows):
     assert found[5]["kept"] == b"" and repeats.remove_repeats(none).isEmpty()
 
 
+def test_passages_match_every_run_of_words(spark):
+    # Made up for the test: short words, neighbours that repeat apart, and a passage at the limit.
+    short, long, limit = prose(31, 51), prose(32, 70), prose(33, 50)
+    tiny = " ".join("abcdefghij"[i * i % 7] for i in range(53))
+    halves = prose(34, 30), prose(35, 30)
+    texts = [f"{prose(40, 9)} {short} {prose(41, 9)}", f"{short}\n{long} é", f"é {long}", f"x {limit} y", f"z {limit} w", f"{tiny} one", f"two {tiny}",
+             " ".join(halves), f"{halves[0]} and", f"or {halves[1]}", None, "", long]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    words = [[m.span() for m in WORD.finditer(t or "")] for t in texts]
+    runs = [[(t[i][0], t[i + 50][1]) for i in range(len(t) - 50)] for t in words]
+    times = Counter(texts[k][a:b] for k, found in enumerate(runs) for a, b in found)
+    found = {r["doc_id"]: r["kept"].decode() for r in repeats.remove_passages(docs, 50).collect()}
+    for key, text in enumerate(texts):
+        gone = {i for a, b in runs[key] if times[text[a:b]] > 1 for i in range(a, b)}
+        assert found[key] == "".join(c for i, c in enumerate(text or "") if i not in gone)
+    assert found[1] == "\n é" and found[3] == texts[3] and found[5] == " one" and found[7] == texts[7] and found[12] == ""
+    rest = corpus_pipeline.cut_repeats(spark, docs.withColumn("n_chars", F.lit(0).cast("long")), "")
+    assert {r["doc_id"]: r["text"] for r in rest.collect()} == {k: None if texts[k] is None else t for k, t in found.items() if k != 12}
+
+
 def test_mix_meets_its_targets(docs, none, rows):
     found = {r["doc_id"]: r for r in mixing.taken_words(docs).collect()}
     taken, target, source = defaultdict(int), {}, {r[0]: r[3] for r in rows}
