@@ -15,6 +15,10 @@ else is removed. The search sorts suffixes, but only those that matter:
 4. Among neighbours that share at least a gram, the strings around the anchor
    are compared at every offset.
 
+Grams at over ``COMMON`` anchors take no part in steps 2 to 4, as one task would
+get all their surroundings. The strings around them are counted by their
+digests, first in each task and then over all.
+
 Passages of a number of words are found in the same way, by the fewest bytes
 that so many words can have, and then compared word by word.
 """
@@ -37,6 +41,8 @@ from taskpulse.llm.hashing import STEP, mix, powers, text_bytes
 from taskpulse.llm.shared import stored
 
 LENGTH = 400
+#: Anchors with equal grams that one task may compare.
+COMMON = 4096
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 BYTE_VALUES = np.random.default_rng(30).integers(1, 2**63, 256, np.uint64)
 HEAD = struct.Struct("<HHHIQQ")  # shared prefix, rest, left context, copies, context id
@@ -202,34 +208,61 @@ def repeated_offsets(members: list[tuple[bytes, tuple[int, int, bytes]]], length
     return ((twice | (copies > 1)) & whole).T
 
 
+def batch_of(ddl: str, **columns: list) -> pa.RecordBatch:
+    """A batch with the columns of ``ddl``; those not given are null."""
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    kinds |= {f"array<{name}>": pa.list_(kind) for name, kind in kinds.items()}
+    names, count = dict(part.split() for part in ddl.split(", ")), len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([pa.array(columns[n], kinds[k]) if n in columns else pa.nulls(count, kinds[k])
+                                       for n, k in names.items()], list(names))
+
+
+#: Rows of two kinds: where pieces of a document begin and end, and how often a
+#: piece was seen, with one place of it.
+PIECES = "doc_id long, starts array<long>, ends array<long>, piece binary, copies long, start long"
+
+
+def counted(texts: list[tuple[int, bytes, np.ndarray, np.ndarray]]) -> dict[str, list]:
+    """Columns ``piece``, ``copies``, ``doc_id`` and ``start`` of the different
+    pieces of (id, text, starts, ends)."""
+    seen: dict[bytes, list[int]] = {}
+    for key, raw, starts, ends in texts:
+        for a, b in zip(starts.tolist(), ends.tolist()):
+            seen.setdefault(xxhash.xxh3_128_digest(raw[a:b]), [0, key, a])[0] += 1
+    copies, keys, places = zip(*seen.values()) if seen else ((), (), ())
+    return {"piece": list(seen), "copies": copies, "doc_id": keys, "start": places}
+
+
 def find_contexts(docs: DataFrame, candidates: DataFrame, buckets: int, length: int) -> DataFrame:
-    """Rows of two kinds: sorted runs of the contexts of candidate anchors
-    (``bucket``, ``run``), and the context ids of each document's anchors."""
+    """Rows of three kinds: sorted runs of the contexts of candidate anchors
+    (``bucket``, ``run``), the context ids of each document's anchors, and as
+    pieces the strings whose anchors are in ``common``."""
     gram, before = gram_and_places(length)
+    ddl = f"bucket int, run binary, places array<long>, ids array<binary>, {PIECES}"
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, most=1 << 20):
-            runs, ids = defaultdict(dict), []
-            for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist()):
+            runs, ids, pieces = defaultdict(dict), [], []
+            keys, texts, places, common = (batch.column(c).to_pylist() for c in ("doc_id", "text", "places", "common"))
+            for doc, text, at, often in zip(keys, texts, places, common):
                 raw, own = (text or "").encode(), []
-                for a in places:
+                for a in at:
                     left, suffix = raw[max(0, a - before + 1):a], raw[a:a + length]
                     key = xxhash.xxh3_128_intdigest(left + suffix, len(left))
                     run = runs[xxhash.xxh3_64_intdigest(suffix[:gram]) % buckets]
                     run[key] = (suffix, left, run[key][2] + 1 if key in run else 1)
                     own.append(key.to_bytes(16, "big"))
                 ids.append(own)
-            more = len(runs)
-            empty = pa.nulls(batch.num_rows, pa.int32()), pa.nulls(batch.num_rows, pa.binary())
-            names = ["bucket", "run", "doc_id", "places", "ids"]
-            yield pa.RecordBatch.from_arrays([*empty, batch.column("doc_id"), batch.column("places").cast(pa.list_(pa.int64())),
-                                              pa.array(ids, pa.list_(pa.binary()))], names)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(runs), pa.int32()), pa.array([front_coded(r) for r in runs.values()], pa.binary()),
-                 pa.nulls(more, pa.int64()), pa.nulls(more, pa.list_(pa.int64())), pa.nulls(more, pa.list_(pa.binary()))], names)
+                if often:
+                    anchor = sliding_places(np.frombuffer(raw, np.uint8), before)[:len(raw) - length + 1]
+                    starts = np.flatnonzero(np.isin(anchor, often))
+                    pieces.append((doc, raw, starts, starts + length))
+            yield batch_of(ddl, doc_id=keys, places=places, ids=ids)
+            yield batch_of(ddl, bucket=list(runs), run=[front_coded(r) for r in runs.values()])
+            yield batch_of(ddl, doc_id=[p[0] for p in pieces], starts=[p[2] for p in pieces], ends=[p[3] for p in pieces])
+            yield batch_of(ddl, **counted(pieces))
 
-    return docs.select("doc_id", "text").join(candidates, "doc_id").mapInArrow(
-        rows, "bucket int, run binary, doc_id long, places array<long>, ids array<binary>")
+    return docs.select("doc_id", "text").join(candidates, "doc_id").mapInArrow(rows, ddl)
 
 
 def merge_contexts(runs: DataFrame, length: int) -> DataFrame:
@@ -245,6 +278,7 @@ def merge_contexts(runs: DataFrame, length: int) -> DataFrame:
         for bucket in sorted(held):
             found: list[tuple[bytes, int, int]] = []
             group: list = []
+            twins: dict[int, int] = {}  # place in the group by context id
 
             def close() -> None:
                 if len(group) > 1 or group and group[0][1][1] > 1:
@@ -255,8 +289,8 @@ def merge_contexts(runs: DataFrame, length: int) -> DataFrame:
             for suffix, same, value in merge_runs(held.pop(bucket)):
                 if same < gram:
                     close()
-                    group = []
-                if same == len(suffix) and (twin := next((i for i in range(len(group) - 1, -1, -1) if group[i][1][0] == value[0]), None)) is not None:
+                    group, twins = [], {}
+                if (twin := twins.setdefault(value[0], len(group))) < len(group):
                     group[twin] = (suffix, (value[0], group[twin][1][1] + value[1], value[2]))
                 else:
                     group.append((suffix, value))
@@ -277,14 +311,17 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     ones = found.join(texts.select(F.col("_one").alias("doc_id")), "doc_id", "left_semi")
     places = ones.select("doc_id", F.explode(F.arrays_zip("places", "grams")).alias("a")).select(
         "doc_id", F.col("a.places").alias("place"), F.col("a.grams").alias("gram"))
-    often = places.groupBy("gram").count().where("count > 1").select("gram")
-    candidates = places.join(often, "gram").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    often = places.groupBy("gram").count().where("count > 1")
+    candidates = places.join(often, "gram").groupBy("doc_id").agg(
+        F.collect_list(F.when(F.col("count") <= COMMON, F.col("place"))).alias("places"),
+        F.collect_list(F.when(F.col("count") > COMMON, F.col("place"))).alias("common"))
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     contexts = stored(find_contexts(docs, candidates, buckets, length), "contexts")
     repeated = merge_contexts(contexts.where("run is not null"), length)
-    own = contexts.where("run is null").select("doc_id", F.explode(F.arrays_zip("places", "ids")).alias("a"))
+    own = contexts.where("ids is not null").select("doc_id", F.explode(F.arrays_zip("places", "ids")).alias("a"))
     spans = own.join(repeated, F.col("a.ids") == F.col("id")).select(
         "doc_id", (F.col("a.places") + F.col("low")).alias("low"), (F.col("a.places") + F.col("high") + length).alias("high"))
+    spans = spans.unionByName(repeated_pieces(contexts))
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("_spans"))
     whole = found.join(texts.where("_copies > 1"), "digest").where(F.col("n_bytes") >= length).select(
         "doc_id", F.array(F.struct(F.lit(0).cast("long").alias("low"), F.col("n_bytes").alias("high"))).alias("_spans"))
@@ -302,31 +339,6 @@ def joined(spans: list[dict] | None) -> list[tuple[int, int]]:
     return runs
 
 
-def batch_of(ddl: str, **columns: list) -> pa.RecordBatch:
-    """A batch with the columns of ``ddl``; those not given are null."""
-    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
-    kinds |= {f"array<{name}>": pa.list_(kind) for name, kind in kinds.items()}
-    names, count = dict(part.split() for part in ddl.split(", ")), len(next(iter(columns.values())))
-    return pa.RecordBatch.from_arrays([pa.array(columns[n], kinds[k]) if n in columns else pa.nulls(count, kinds[k])
-                                       for n, k in names.items()], list(names))
-
-
-#: Rows of two kinds: where pieces of a document begin and end, and how often a
-#: piece was seen, with one place of it.
-PIECES = "doc_id long, starts array<long>, ends array<long>, piece binary, copies long, start long"
-
-
-def counted(texts: list[tuple[int, bytes, np.ndarray, np.ndarray]]) -> dict[str, list]:
-    """Columns ``piece``, ``copies``, ``doc_id`` and ``start`` of the different
-    pieces of (id, text, starts, ends)."""
-    seen: dict[bytes, list[int]] = {}
-    for key, raw, starts, ends in texts:
-        for a, b in zip(starts.tolist(), ends.tolist()):
-            seen.setdefault(xxhash.xxh3_128_digest(raw[a:b]), [0, key, a])[0] += 1
-    copies, keys, places = zip(*seen.values()) if seen else ((), (), ())
-    return {"piece": list(seen), "copies": copies, "doc_id": keys, "start": places}
-
-
 def repeated_pieces(pieces: DataFrame) -> DataFrame:
     """The spans (``doc_id``, ``low``, ``high``) of all pieces that occur more
     than once. Only pieces that occur once go back to their documents, so no

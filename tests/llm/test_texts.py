@@ -70,7 +70,7 @@ def test_pivot_regions_find_every_link():
     assert set(zip(one.tolist(), other.tolist())) == want and len(one) == len(want)
 
 
-def test_repeats_match_every_string(docs, none, rows):
+def assert_repeats_removed(docs, rows):
     raw = {r[0]: (r[1] or "").encode() for r in rows}
     starts = Counter(text[i:i + 400] for text in raw.values() for i in range(len(text) - 399))
     found = {r["doc_id"]: r for r in repeats.remove_repeats(docs).collect()}
@@ -81,9 +81,27 @@ def test_repeats_match_every_string(docs, none, rows):
                 gone[i:i + 400] = True
         assert found[key]["kept"] == np.frombuffer(text, np.uint8)[~gone].tobytes()
         assert found[key]["n_spans"] == (np.diff(gone.astype(int), prepend=0) == 1).sum()
+    return found
+
+
+def test_repeats_match_every_string(docs, none, rows):
+    found = assert_repeats_removed(docs, rows)
     assert found[5]["kept"] == b"" and repeats.remove_repeats(none).isEmpty()
 
 
+def test_no_task_compares_all_surroundings_of_a_common_passage(spark, monkeypatch):
+    passage, merged, merge = prose(50, 120), [], repeats.merge_contexts
+    texts = [f"{prose(60 + i, 60)} {passage} {prose(90 + i, 60)}" for i in range(30)]
+    rare = prose(51, 120)
+    texts += [f"{rare} {prose(120, 9)}", f"{prose(121, 9)} {rare}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(repeats, "COMMON", 8)
+    monkeypatch.setattr(repeats, "merge_contexts", lambda runs, *more: merged.append(runs) or merge(runs, *more))
+    assert_repeats_removed(docs, list(enumerate(texts)))
+    grams = Counter(suffix[:200] for r in merged[0].collect() for suffix, _, _ in repeats.decoded(r["run"]))
+    assert 0 < max(grams.values()) <= 8
+
+
 def test_passages_match_every_run_of_words(spark):
     # Made up for the test: short words, neighbours that repeat apart, and a passage at the limit.
     short, long, limit = prose(31, 51), prose(32, 70), prose(33, 50)
