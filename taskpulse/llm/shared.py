@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from taskpulse.session import shared_dir
 
-#: Cells of the key histogram from which ordered buckets are cut.
-CELLS = 4096
-
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder name under the shared folder that no other run uses."""
@@ -31,25 +28,21 @@ def order_bucket(df: DataFrame, key: str, buckets: int | None = None) -> Column:
     ``key`` the number of its bucket; buckets follow the order of the key and
     hold about equally many rows.
 
-    The bounds come from exact row counts of ``CELLS`` equal key ranges, so
-    the driver sees that many counts however large the table is. A null key
-    belongs to the first bucket.
+    The bounds are approximate quantiles of the key, so its values may lie
+    anywhere in the range of a long. Equal keys share a bucket; a null key
+    belongs to the first one.
     """
     spark = df.sparkSession
     buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    low, high = df.agg(F.min(key), F.max(key)).first()
-    if low is None:
+    shares = [i / buckets for i in range(1, buckets)] or [1.0]
+    found = df.agg(F.percentile_approx(F.col(key).cast("long"), shares, max(10_000, 20 * buckets))).first()[0]
+    bounds = sorted(set(found or ()))[:buckets - 1]
+    if not bounds:
         return F.lit(0)
-    width = (high - low) // CELLS + 1
-    cell = F.coalesce(F.expr(f"int((`{key}` - {low}L) div {width}L)"), F.lit(0))
-    counts = dict(df.groupBy(cell.alias("cell")).count().collect())
-    total, before, bucket = sum(counts.values()), 0, []
-    for c in range(CELLS):
-        bucket.append(min(buckets - 1, before * buckets // total))
-        before += counts.get(c, 0)
-    # One text literal becomes one constant array, read by position.
-    table = F.split(F.lit(",".join(map(str, bucket))), ",").cast("array<int>")
-    return F.get(table, cell)
+    # One text literal becomes one constant array. The search by halves counts the bounds below the key.
+    table = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) < F.col(key), at + step).otherwise(at))
 
 
 def with_running_total(df: DataFrame, key: str, value: str, name: str, group: str | None = None) -> DataFrame:

@@ -7,10 +7,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from taskpulse.llm import archives, fingerprints, mixing, quality, repeats, rules, similarity
+from taskpulse.llm import archives, fingerprints, mixing, quality, repeats, rules, shared, similarity
 from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -29,6 +30,19 @@ def test_fingerprints_contain_what_texts_share(docs, none, rows):
     assert fingerprints.edit_resistance(none).isEmpty()
 
 
+@pytest.mark.parametrize("ids", [
+    [*range(999), 2**62], [i * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for i in range(1000)], [-(2**63), *range(998), 2**63 - 1], [None, *[7] * 9, *range(100, 1090)]])
+def test_ordered_buckets_hold_equally_many_rows(spark, ids):
+    df = spark.createDataFrame([(i,) for i in ids], "doc_id long")
+    rows = df.withColumn("bucket", shared.order_bucket(df, "doc_id", 10)).collect()
+    rows = sorted(rows, key=lambda r: (r["doc_id"] is not None, r["doc_id"] or 0))
+    buckets = [r["bucket"] for r in rows]
+    assert buckets == sorted(buckets) and buckets[0] == 0 and set(buckets) == set(range(10))
+    assert max(Counter(buckets).values()) <= 110
+    sums = shared.with_running_total(df.withColumn("one", F.lit(1)), "doc_id", "one", "before").collect()
+    assert sorted(r["before"] for r in sums) == list(range(len(ids)))
+
+
 def test_rules_count_exactly_and_reject_junk(docs, none, rows):
     found = {r["doc_id"]: r for r in rules.judge_quality(docs).collect()}
     for key, text, *_ in rows:
