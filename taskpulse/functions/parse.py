@@ -62,7 +62,8 @@ def run_time_parts(s: Column) -> dict[str, Column]:
 def run_time_value(num: Column, iso: Column, iso_form: Column, slash: Column, missing: Column) -> Column:
     """Last-run time from its pieces.
 
-    A decimal number above 1000 is a spreadsheet serial; other text except
+    A decimal number above 1000 is a spreadsheet serial, and an impossible date
+    (null) if it lies past 9999-12-31, where spreadsheets end; other text except
     ``Never Run`` and ``N/A`` is an ISO date-time (offset dropped, wall time
     kept), else a month-first, else a day-first slash date. Anything else is
     null.

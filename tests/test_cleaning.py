@@ -66,6 +66,12 @@ def test_run_times(spark):
     ]
 
 
+def test_serials_end_with_the_last_spreadsheet_date(spark):
+    cells = ["2958465", "2958465.5", "2958466", "1e300"]
+    got = _one(normalize.clean_run_times(_lines(spark, "Task_Last_Run_Date", cells)), "last_run")
+    assert got == [dt.datetime(9999, 12, 31), dt.datetime(9999, 12, 31, 12), None, None]
+
+
 def test_durations(spark):
     cells = ["0.5", "1.2e-05", "-0.1", "0", "0:02:15.5", "-1:30:00", "-0:01:30", "12:30", "1 day, 2:03:04",
              "1:2:3:4", "N/A", "", None, "inf", "nan"]
