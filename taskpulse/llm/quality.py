@@ -24,6 +24,8 @@ FACTORS = 8
 #: Labelled rows that a model learns from at most; the choice is by hash.
 SAMPLE = 12_000
 STATISTICS = 9
+#: Columns of documents that tell of their quality.
+METADATA = ("n_chars",)
 #: Whether a byte is a capital, digit, symbol, loud mark, pause or line end.
 CLASSES = np.array([np.isin(np.arange(256), list(kind)) for kind in (
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#*$%&|<>=_~^@\\{}[]", b"!?", b".,;:", b"\n")])
@@ -153,7 +155,9 @@ def held_out() -> Column:
 def classify(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
     """Train on the labelled documents that are not held out and score all of
     ``docs``: adds ``held_out``, ``score`` and ``predicted`` (1 from ``least``
-    on). A null ``doc_id`` counts as not held out and is never labelled."""
-    model = train(docs, labels.where(~held_out()), "quality")
-    return score(docs, model).withColumns({
+    on). The columns ``METADATA`` are features, too, where ``docs`` has them. A
+    null ``doc_id`` counts as not held out and is never labelled."""
+    metadata = tuple(c for c in METADATA if c in docs.columns)
+    model = train(docs, labels.where(~held_out()), "quality", metadata)
+    return score(docs, model, metadata).withColumns({
         "held_out": F.coalesce(held_out(), F.lit(False)), "predicted": (F.col("score") >= least).cast("int")})

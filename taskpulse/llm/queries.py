@@ -44,7 +44,8 @@ def voted_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def classified_quality(spark: SparkSession, root: str) -> DataFrame:
     """Score all documents with the quality classifier."""
-    docs, labels = documents(spark, root).select("doc_id", "text"), spark.read.parquet(f"{root}/labels.parquet")
+    docs, labels = documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
+    docs = docs.select("doc_id", "text", *[c for c in quality.METADATA if c in docs.columns])
     return quality.classify(docs, labels).select("doc_id", "held_out", "score", "predicted")
 
 

@@ -160,6 +160,14 @@ def test_classifier_ranks_held_out_junk_below_prose(spark, small, none):
     assert (untrained.score == 0.5).all() and quality.classify(none, labels.limit(0)).isEmpty()
 
 
+def test_classifier_learns_from_metadata(spark):
+    # Made up for the test: equal texts, told apart by their stated length alone.
+    docs = spark.range(400).selectExpr("id AS doc_id", "'the same text' AS text", "IF(id % 2 = 0, 10L, 100000L) AS n_chars")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS quality")
+    found = quality.classify(docs, labels).where("held_out").toPandas()
+    assert found.score[found.doc_id % 2 == 1].min() > 0.7 and found.score[found.doc_id % 2 == 0].max() < 0.3
+
+
 def test_archives_store_equal_pages_once(spark):
     big = "<p>" + "made up for the test " * 60
     pages = [(1, "http://b.example/x", big), (2, "http://a.example:81/y?z", big), (3, None, None), (4, "http://a.example/", "é"),
