@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskpulse.llm import archives, fingerprints, lengths, mixing, packing, quality, repeats, rules, similarity, wavelet
+from taskpulse.llm import (
+    archives, fingerprints, infilling, lengths, mixing, nearest, packing, quality, repeats, rules, similarity, wavelet)
 from taskpulse.llm.encoding import tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -69,3 +70,16 @@ def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of all documents whose four-word shingles are 85 % alike."""
     return similarity.jaccard_components(documents(spark, root), words=4, percent=85)
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents for filling in the middle and restore their texts from
+    that: digests of both."""
+    found = infilling.fill_in_middle(documents(spark, root))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest of all vectors, for one vector in fifty."""
+    return nearest.top_matches(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 50 == 0, k=5)
