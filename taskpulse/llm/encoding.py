@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words kept before the memory of a process starts anew.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 #: A word that is letters, then ASCII marks: its two halves have ids of their own.
 HALVES = r"^(?P<core>\p{L}+)(?P<tail>[!-&(-/:-@\[-`{-~]*)$"
 
@@ -138,9 +138,10 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 24 << 20) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 6 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose texts hold about ``most`` bytes; a
-    longer text is a run of its own."""
+    longer text is a run of its own. At the end Arrow gives its free memory back,
+    as the process goes on to serve other tasks."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         run = np.cumsum(size, dtype=np.int64) // most
@@ -148,3 +149,4 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
         for low, high in zip(cuts, cuts[1:]):
             if high > low:
                 yield batch.slice(low, high - low)
+    pa.default_memory_pool().release_unused()
