@@ -311,7 +311,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     ones = found.join(texts.select(F.col("_one").alias("doc_id")), "doc_id", "left_semi")
     places = ones.select("doc_id", F.explode(F.arrays_zip("places", "grams")).alias("a")).select(
         "doc_id", F.col("a.places").alias("place"), F.col("a.grams").alias("gram"))
-    often = places.groupBy("gram").count().where("count > 1")
+    # From a table of their own, so that the join can split a gram that many documents share.
+    often = stored(places.groupBy("gram").count().where("count > 1"), "repeated-grams")
     candidates = places.join(often, "gram").groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("count") <= COMMON, F.col("place"))).alias("places"),
         F.collect_list(F.when(F.col("count") > COMMON, F.col("place"))).alias("common"))
