@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskpulse.operators import durations, explore, failures, history, normalize, pages, schedules, summary, views, volume
+from taskpulse.operators import due, durations, explore, failures, history, normalize, pages, schedules, summary, views, volume
 from taskpulse.session import output_dir
 from taskpulse.sources import export
 from taskpulse.sources.tables import EXPORT_FILES, REPORT_REQUESTS, read_lines, read_table
@@ -347,3 +347,13 @@ def volume_tree_views(spark, root):
 
 def unreadable_cells(spark, root):
     return normalize.unreadable_cells(lines(spark, root))
+
+
+# Schedules against runs ---------------------------------------------------------
+
+def missed_runs(spark, root):
+    return due.missed_runs(files(spark, root), lines(spark, root))
+
+
+def planned_load(spark, root):
+    return due.planned_load(files(spark, root), lines(spark, root))
