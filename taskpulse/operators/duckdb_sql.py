@@ -6,8 +6,8 @@ and compare the rows with the Spark job's.
 Each report's statement is its own ``.sql`` file beside the code that
 computes it (the operators, sources, streaming or plans package). A file may read the shared building blocks ``tasks`` (the cleaned
 task table), ``dags`` (the per-DAG summary), ``first_rows`` (each DAG's
-first line) and ``outcomes`` (each landed file's publication outcome); it
-names them on a ``-- uses:`` line and they are prepended as common table
+first line) and ``outcomes`` (each landed file's publication outcome) and ``runs`` (every
+reported task run); it names them on a ``-- uses:`` line and they are prepended as common table
 expressions.
 """
 
@@ -22,6 +22,7 @@ BLOCKS = (
     ("first_rows", "first_row_per_dag"),
     ("dags", "dag_summary"),
     ("outcomes", "publish_snapshot"),
+    ("runs", "run_history"),
 )
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taskpulse.schema import PROBLEM_STATES
 from taskpulse.sources.snapshots import REJECTED, file_outcomes, landing_order, published_files
 
 
@@ -74,7 +75,12 @@ RUN = ("environment", "dag_id", "task_id", "last_run")
 def reported_runs(files: DataFrame, tasks: DataFrame) -> DataFrame:
     """Every task run that a published export reports, with ``reported_by``:
     the place of the line that tells most recently how it went."""
-    source = published_files(files).select("file_id", "environment", "modified_at", "landed_at")
+    return reports_of(published_files(files), tasks)
+
+
+def reports_of(published: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The task runs that these published exports report."""
+    source = published.select("file_id", "environment", "modified_at", "landed_at")
     lines = tasks.join(source, "file_id").select(
         *RUN, "state", "duration_s", "rows_affected",
         F.struct("modified_at", "landed_at", "file_id", "line_no").alias("reported_by"))
@@ -90,3 +96,38 @@ def merge_runs(stored: DataFrame, found: DataFrame) -> DataFrame:
 def _latest_reports(runs: DataFrame) -> DataFrame:
     told = F.struct("state", "duration_s", "rows_affected", "reported_by")
     return runs.groupBy(*RUN).agg(F.max_by(told, "reported_by").alias("r")).select(*RUN, "r.*")
+
+
+TASK = ("environment", "dag_id", "task_id")
+
+
+def failure_episodes(runs: DataFrame) -> DataFrame:
+    """Spells of failed runs of a task: from its first problem run since it last
+    succeeded to the success that ends the spell, if there is one yet.
+
+    Runs in other states neither begin nor end a spell. Each run belongs to the
+    spell that its number of earlier successes names, so the result depends on the
+    runs alone and not on the order in which exports told of them."""
+    problem, success = F.col("state").isin(*PROBLEM_STATES), F.col("state") == "success"
+    earlier = Window.partitionBy(*TASK).orderBy("last_run").rowsBetween(Window.unboundedPreceding, -1)
+    told = runs.where(problem | success).withColumn("spell", F.coalesce(F.count_if(success).over(earlier), F.lit(0)))
+    spells = told.groupBy(*TASK, "spell").agg(
+        F.min(F.when(problem, F.col("last_run"))).alias("started_at"), F.max(F.when(problem, F.col("last_run"))).alias("last_problem_at"),
+        F.count_if(problem).alias("n_runs"), F.min(F.when(success, F.col("last_run"))).alias("recovered_at"))
+    return spells.where("n_runs > 0").drop("spell")
+
+
+def run_norms(runs: DataFrame) -> DataFrame:
+    """Each successful run's duration and row count as a multiple of the median of
+    the task's earlier successful runs that measured any.
+
+    A task has one run per export at most that is new, so all of its runs fit one
+    window."""
+    earlier = Window.partitionBy(*TASK).orderBy("last_run").rowsBetween(Window.unboundedPreceding, -1)
+    median = lambda c: F.percentile(F.when(F.col(c) > 0, F.col(c)), 0.5).over(earlier)
+    known = runs.where(F.col("state") == "success").select(
+        *RUN, "duration_s", "rows_affected", F.count(F.lit(1)).over(earlier).alias("n_earlier"),
+        median("duration_s").alias("typical_s"), median("rows_affected").alias("typical_rows"))
+    return known.where("n_earlier > 0").select(
+        *RUN, "n_earlier", "typical_s", (F.col("duration_s") / F.col("typical_s")).alias("duration_ratio"),
+        "typical_rows", (F.col("rows_affected") / F.col("typical_rows")).alias("rows_ratio"))

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskpulse.operators import history, pages, summary
-from taskpulse.operators.normalize import task_schema
+from taskpulse.operators import as_of, history, pages, summary
+from taskpulse.operators.normalize import normalize_tasks, task_schema
 from taskpulse.plans.jobs import files, lines, requests, stored_tasks, tasks
 from taskpulse.session import output_dir
-from taskpulse.sources import sinks, snapshots
+from taskpulse.sources import published, sinks, snapshots
 from taskpulse.sources.tables import EXPORT_FILES, table_path
-from taskpulse.sources.versions import commit, new_version, read_latest, write_version
+from taskpulse.sources.versions import commit, latest_version, new_version, read_latest
 from taskpulse.streaming import refresh
 
 
@@ -48,13 +48,46 @@ def snapshot_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_history(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the runs that published exports report into the stored history
-    and return it."""
-    target = f"{output_dir(spark, root)}/run_history"
-    found = history.reported_runs(files(spark, root), tasks(spark, root))
-    merged = history.merge_runs(read_latest(spark, target, found.schema), found)
-    write_version(merged, target)
-    return read_latest(spark, target, found.schema).drop("reported_by")
+    """Merge the runs that newly published exports report into the stored history
+    and return it. Exports taken in before are not read again."""
+    target, landed = f"{output_dir(spark, root)}/run_history", files(spark, root)
+    runs = history.reported_runs(landed, tasks(spark, root)).schema
+    taken = read_latest(spark, target, landed.schema, "files")
+    found = published.new_files(landed, taken).select(landed.columns)
+    if latest_version(spark, target) is None or not found.isEmpty():
+        version = new_version(target)
+        fresh = normalize_tasks(lines(spark, root).join(found.select("file_id"), "file_id", "left_semi"))
+        merged = history.merge_runs(read_latest(spark, target, runs, "runs"), history.reports_of(found, fresh))
+        merged.write.parquet(f"{version}/runs")
+        taken.unionByName(found).write.parquet(f"{version}/files")
+        commit(spark, version)
+    return read_latest(spark, target, runs, "runs").drop("reported_by")
+
+
+def failure_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """When tasks began to fail and when they recovered, over the run history."""
+    return history.failure_episodes(run_history(spark, root))
+
+
+def run_norms(spark: SparkSession, root: str) -> DataFrame:
+    """Successful runs against their tasks' earlier ones, over the run history."""
+    return history.run_norms(run_history(spark, root))
+
+
+def overview_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Store every newly published export as a version and answer the saved
+    overview requests from the versions live when they were made."""
+    target, landed = f"{output_dir(spark, root)}/versions", files(spark, root)
+    published.store_versions(landed, lines(spark, root), target)
+    return as_of.overview_as_of(requests(spark, root), *published.stored_versions(landed, target))
+
+
+def owner_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Write each team the list of its failed and blocked tasks in the active
+    exports, and return the teams with their counts."""
+    active = snapshots.active_snapshot(lines(spark, root), snapshots.file_outcomes(files(spark, root)))
+    version = sinks.write_digests(active, f"{output_dir(spark, root)}/digests")
+    return spark.read.parquet(f"{version}/manifest").drop("path")
 
 
 def export_report(spark: SparkSession, root: str) -> DataFrame:
