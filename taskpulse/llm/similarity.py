@@ -40,6 +40,8 @@ BUCKETS = 1 << 16
 #: Members of a region, and of an island, that form one block.
 REGION_BLOCK = 4096
 ISLAND_BLOCK = 1024
+#: Pairs that a task holds before it keeps only the groups they form.
+PAIRS = 1 << 19
 #: Members that are joined pair by pair, without further pivots.
 SMALL = 64
 
@@ -170,7 +172,7 @@ def find_islands(sets: DataFrame, percent: int) -> DataFrame:
             task, ids, size = (table[c].to_numpy() for c in ("task", "doc_id", "n_shingles"))
             cells = CellCounts(table["cells"].to_pylist())
             side, split = table["side"].to_numpy(), table["low"].to_numpy() != table["high"].to_numpy()
-            one, other, rows, step = [], [], np.arange(len(ids)), 1
+            one, other, rows, step, held = [], [], np.arange(len(ids)), 1, 0
             while len(rows):
                 rows = rows[rows + step < len(ids)]
                 twin = rows + step
@@ -181,6 +183,11 @@ def find_islands(sets: DataFrame, percent: int) -> DataFrame:
                     good = (cells.apart(x, y) <= most_apart(size[x], size[y], percent)) & (~split[x] | (side[x] != side[y]))
                     one.append(x[good])
                     other.append(y[good])
+                    held += int(good.sum())
+                    if held > PAIRS:  # what they connect says as much as the pairs
+                        label = smallest_reachable(np.concatenate(one), np.concatenate(other), len(ids))
+                        moved = np.flatnonzero(label != np.arange(len(ids)))
+                        one, other, held = [moved], [label[moved]], 0
                 step += 1
             names, place = np.unique(ids, return_inverse=True)
             label = smallest_reachable(place[np.concatenate([*one, []]).astype(int)], place[np.concatenate([*other, []]).astype(int)], len(names))

@@ -60,6 +60,7 @@ def test_rules_count_exactly_and_reject_junk(docs, none, rows):
 def test_jaccard_components_match_all_pairs(docs, none, rows, monkeypatch):
     monkeypatch.setattr(similarity, "ISLAND_BLOCK", 2)  # deal even small islands to several tasks
     monkeypatch.setattr(similarity, "REGION_BLOCK", 2)
+    monkeypatch.setattr(similarity, "PAIRS", 1)
     fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {}
     for key, text, *_ in rows:
