@@ -33,12 +33,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.llm.encoding import blocks
 from taskpulse.llm.hashing import STEP, mix, powers, text_bytes
-from taskpulse.llm.shared import stored
+from taskpulse.llm.shared import drop_shuffles, stored
 
 LENGTH = 400
 #: Anchors with equal grams that one task may compare.
@@ -318,6 +318,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         F.collect_list(F.when(F.col("count") > COMMON, F.col("place"))).alias("common"))
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     contexts = stored(find_contexts(docs, candidates, buckets, length), "contexts")
+    drop_shuffles(docs.sparkSession)
     repeated = merge_contexts(contexts.where("run is not null"), length)
     own = contexts.where("ids is not null").select("doc_id", F.explode(F.arrays_zip("places", "ids")).alias("a"))
     spans = own.join(repeated, F.col("a.ids") == F.col("id")).select(
@@ -388,10 +389,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return without_spans(docs, repeated_spans(docs, length))
 
 
-def remove_passages(docs: DataFrame, words: int) -> DataFrame:
-    """Remove passages of over ``words`` words (at least 8) that occur more than
-    once, with equal white space between the words. Returns the columns of
-    ``remove_repeats``; cuts fall between words."""
+def passage_spans(docs: DataFrame, words: int) -> DataFrame:
+    """Passages of over ``words`` words (at least 8) that occur more than once, with
+    equal white space between the words: per document that has any, ``_spans``, the
+    bytes where they begin and end, in order and apart from each other."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -410,5 +411,24 @@ def remove_passages(docs: DataFrame, words: int) -> DataFrame:
 
     # A word and the space after it have two bytes or more.
     near = docs.select("doc_id", "text").join(repeated_spans(docs, 2 * words + 1), "doc_id")
-    spans = repeated_pieces(stored(near.mapInArrow(rows, PIECES), "passages"))
-    return without_spans(docs, spans.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("_spans")))
+    passages = stored(near.mapInArrow(rows, PIECES), "passages")
+    drop_shuffles(docs.sparkSession)
+    return repeated_pieces(passages).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("_spans"))
+
+
+def outside(text: Column, spans: Column) -> Column:
+    """What is left of a text without spans as ``passage_spans`` gives them."""
+    raw = text.cast("binary")
+
+    def piece(i: Column) -> Column:
+        low = F.coalesce(F.get(spans, i - 1)["high"], F.lit(0))
+        high = F.coalesce(F.get(spans, i)["low"], F.octet_length(text))
+        return F.substring(raw, (low + 1).cast("int"), (high - low).cast("int")).cast("string")
+
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans)), piece), "")
+
+
+def remove_passages(docs: DataFrame, words: int) -> DataFrame:
+    """Remove the passages that ``passage_spans`` finds. Returns the columns of
+    ``remove_repeats``; cuts fall between words."""
+    return without_spans(docs, passage_spans(docs, words))

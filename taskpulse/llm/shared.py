@@ -23,6 +23,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def drop_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps now. It does so once
+    the driver has collected their handles, which on a large heap can take long."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def order_bucket(df: DataFrame, key: str, buckets: int | None = None) -> Column:
     """A column expression that gives each value of the whole-number column
     ``key`` the number of its bucket; buckets follow the order of the key and
