@@ -133,8 +133,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: i
 def packed_sequences(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096) -> DataFrame:
     """The training sequences themselves: ``sequence_id``, its ``ids``, and the
     ``doc_ids`` and ``lengths`` of its pieces in order."""
-    pieces = stored(cut_pieces(docs, tokenizer, end_id, capacity, with_ids=True), "pieces")
-    parts = pack(pieces, capacity)
+    pieces = cut_pieces(docs, tokenizer, end_id, capacity, with_ids=True).withColumn("row", F.monotonically_increasing_id())
+    pieces = stored(pieces, "pieces")
+    # The plan is made without the ids, which are far larger than the rest.
+    places = stored(pack(pieces.drop("ids"), capacity).select("row", "sequence_id", "offset"), "places")
+    parts = pieces.select("row", "doc_id", "ids").join(places, "row")
     rows = parts.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("p"))
     return rows.select("sequence_id", F.flatten("p.ids").alias("ids"), F.col("p.doc_id").alias("doc_ids"),
                        F.transform("p.ids", F.size).alias("lengths"))

@@ -17,16 +17,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: later steps do not
-    compute it again, also when executors are lost."""
+    compute it again, also when executors are lost.
+
+    Spark deletes the shuffle files of finished steps once the driver has collected
+    their handles. On a large heap that can take long, so it is asked to do so here."""
     spark, path = df.sparkSession, new_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def drop_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files of finished steps now. It does so once
-    the driver has collected their handles, which on a large heap can take long."""
     spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def order_bucket(df: DataFrame, key: str, buckets: int | None = None) -> Column:
