@@ -23,6 +23,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, name: str, key: str) -> DataFrame:
+    """As ``stored``, in one bucket per shuffle partition by the hash of ``key``:
+    each join on it moves only the other side. For tables with long rows that
+    several joins read."""
+    spark, table = df.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(parts, key).write.bucketBy(parts, key).saveAsTable(table, format="parquet", path=new_folder(spark, name))
+    found = spark.table(table)
+    # Only the name goes: the files of a table with a path of its own stay.
+    spark.sql(f"DROP TABLE {table}")
+    return found
+
+
 def order_bucket(df: DataFrame, key: str, buckets: int | None = None) -> Column:
     """A column expression that gives each value of the whole-number column
     ``key`` the number of its bucket; buckets follow the order of the key and
