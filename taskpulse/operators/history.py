@@ -131,3 +131,30 @@ def run_norms(runs: DataFrame) -> DataFrame:
     return known.where("n_earlier > 0").select(
         *RUN, "n_earlier", "typical_s", (F.col("duration_s") / F.col("typical_s")).alias("duration_ratio"),
         "typical_rows", (F.col("rows_affected") / F.col("typical_rows")).alias("rows_ratio"))
+
+
+def running_peaks(runs: DataFrame) -> DataFrame:
+    """Per environment and day on which a run starts, the most runs in progress at
+    once and the first moment of that many.
+
+    A run that ends as another starts doesn't overlap it. Runs dated exactly
+    midnight are left out, as cells that hold only a date read so. Starts and ends
+    are summed within each hour, and each hour adds what was running before it, so
+    no task holds a whole environment."""
+    start = F.col("last_run")
+    # Longer runs than this end after any date there is.
+    lasted = F.least("duration_s", F.lit(9e11)).cast("decimal(18,6)")
+    timed = runs.where((start != start.cast("date").cast("timestamp_ntz")) & (lasted > 0))
+    edges = F.array(F.struct(start.alias("at"), F.lit(1).alias("change"), F.lit(1).alias("starts")),
+                    F.struct((start + F.make_dt_interval(secs=lasted)).alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("starts")))
+    moments = timed.select("environment", F.inline(edges)).groupBy("environment", "at").agg(
+        F.sum("change").alias("change"), F.sum("starts").alias("starts"))
+    hour = ("environment", "day", "hour")
+    moments = moments.withColumns({"day": F.col("at").cast("date"), "hour": F.hour("at")})
+    earlier = Window.partitionBy("environment").orderBy("day", "hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = moments.groupBy(*hour).agg(F.sum("change").alias("change")).select(
+        *hour, F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    running = moments.withColumn("since", F.sum("change").over(Window.partitionBy(*hour).orderBy("at"))).join(hours, list(hour))
+    most = F.struct((-F.col("before") - F.col("since")).alias("n"), "at")
+    return running.where("starts > 0").groupBy("environment", "day").agg(F.min(most).alias("m")).select(
+        "environment", "day", (-F.col("m.n")).alias("peak"), F.col("m.at").alias("peak_at"))

@@ -74,6 +74,11 @@ def run_norms(spark: SparkSession, root: str) -> DataFrame:
     return history.run_norms(run_history(spark, root))
 
 
+def running_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """The most runs in progress at once per environment and day, over the run history."""
+    return history.running_peaks(run_history(spark, root))
+
+
 def overview_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Store every newly published export as a version and answer the saved
     overview requests from the versions live when they were made."""

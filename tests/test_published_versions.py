@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import csv
 import glob
-from datetime import datetime, timedelta
+import random
+from datetime import datetime, time, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,3 +101,18 @@ def test_each_team_gets_its_own_list(spark, scratch):
     for owner, want in (("data", ["t1", "t2", "t5"]), ("", ["t3"])):
         listed = [row for path in glob.glob(f"{manifest[owner]['path']}/*.*") for row in csv.DictReader(open(path, encoding="utf-8"))]
         assert [r["Tâche"] for r in listed] == want
+
+
+def test_running_peaks_count_like_a_plain_loop(spark):
+    rnd = random.Random(8)
+    runs = [(rnd.choice("ab"), DAY + timedelta(minutes=30 * rnd.randrange(200)), rnd.choice([0.0, 1800.0, 3600.5, 90000.0, 1e300])) for _ in range(150)]
+    timed = [(env, start, seconds) for env, start, seconds in runs if seconds and start.time() != time()]
+    best = {}
+    for env, now, _ in sorted(timed):
+        n = sum(e == env and s <= now and (now - s).total_seconds() < seconds for e, s, seconds in timed)
+        if n > best.get((env, now.date()), (0, None))[0]:
+            best[env, now.date()] = n, now
+    runs = spark.createDataFrame(runs, "environment string, last_run timestamp_ntz, duration_s double")
+    found = history.running_peaks(runs)
+    assert {(r["environment"], r["day"]): (r["peak"], r["peak_at"]) for r in found.collect()} == best
+    assert history.running_peaks(runs.limit(0)).isEmpty()
