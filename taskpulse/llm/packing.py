@@ -15,21 +15,35 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskpulse.llm.encoding import blocks, encoder, offsets_of
 from taskpulse.llm.shared import stored
 
-PIECE_DDL = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_DDL = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, turn long"
+
+
+def turns(values: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """The number of earlier equal values for each of ``values``, those counted in
+    ``seen`` (by value) included; ``seen`` then counts these, too."""
+    order = np.argsort(values, kind="stable")
+    counts = np.bincount(values, minlength=len(seen))
+    turn = np.empty(len(values), np.int64)
+    turn[order] = np.arange(len(values)) - (np.cumsum(counts) - counts - seen)[values[order]]
+    seen += counts
+    return turn
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, with_ids: bool = False) -> DataFrame:
     """Encode every whole text (null counts as empty), append ``end_id``, and
     cut documents longer than ``capacity`` into pieces of that many ids; the
-    last piece may be shorter. ``with_ids`` adds the ids themselves."""
+    last piece may be shorter. ``turn`` numbers the pieces of one length that a
+    ``task`` made. ``with_ids`` adds the ids themselves."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in blocks(batches):
             ids, at = encoder(tokenizer).encode(batch.column("text"))
             ids = np.insert(ids, at[1:], end_id).astype("<u4")
@@ -41,8 +55,9 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, with
             last = np.minimum(first + capacity, at[row + 1])
             crc = [zlib.crc32(ids[a:b]) for a, b in zip(first, last)]
             columns = [batch.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()),
-                       pa.array(piece * capacity, pa.int64()), pa.array(last - first), pa.array(crc, pa.int64())]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+                       pa.array(piece * capacity, pa.int64()), pa.array(last - first), pa.array(crc, pa.int64()),
+                       pa.array(np.full(len(row), task, np.int32)), pa.array(turns(last - first, seen))]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "turn"]
             if with_ids:
                 columns.append(pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)), pa.int32()),
                                                         pa.array(ids.astype(np.int32))))
@@ -89,28 +104,26 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
 
 
 def with_rank(pieces: DataFrame) -> DataFrame:
-    """Add ``rank``: the position (from 0) of each piece among those of its
-    length. A length that most pieces share is numbered in many parts."""
-    parts = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = pieces.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))
-    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (pieces.groupBy("length", "_part").count()
+    """Add ``rank``, the position (from 0) of each piece among those of its length,
+    in place of ``task`` and ``turn``. The counts are stored, so that Spark knows
+    their size and, while they are few, moves them instead of the pieces."""
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (pieces.groupBy("length", "task").count()
                .withColumn("_before", F.coalesce(F.sum("count").over(earlier), F.lit(0))).drop("count"))
-    own = Window.partitionBy("length", "_part").orderBy("doc_id", "piece")
-    return (pieces.withColumn("_own", F.row_number().over(own) - 1).join(offsets, ["length", "_part"])
-            .withColumn("rank", F.col("_own") + F.col("_before")).drop("_part", "_own", "_before"))
+    return pieces.join(stored(offsets, "ranks"), ["length", "task"]).withColumn("rank", F.col("turn") + F.col("_before")).drop("task", "turn", "_before")
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Give every piece (columns ``doc_id``, ``piece``, ``length``, from 1 to
-    ``capacity``; others are kept) a ``sequence_id`` and its ``offset`` there.
-    Sequences are filled without gaps. ``pieces`` is read twice and should be
-    a stored table; an empty one gives no rows."""
+    """Give every piece (columns ``length``, from 1 to ``capacity``, ``task`` and
+    ``turn``; others are kept) a ``sequence_id`` and its ``offset`` there.
+    Sequences are filled without gaps. ``pieces`` must be a stored table, as a
+    task that runs again may number its pieces otherwise; an empty one gives no
+    rows."""
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = plan_sequences(counts, capacity)
     longest = int(max(counts.values(), default=0)) + 1
     keys = plan[:, 0] * longest + plan[:, 1]
-    names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    names = [c for c in pieces.columns if c not in ("task", "turn", "sequence_id", "offset")]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
