@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,26 +13,63 @@ from pyspark.sql import functions as F
 from taskpulse.session import shared_dir
 
 
+#: Folders of the tables stored for a result that isn't stored itself yet.
+_working: ContextVar[list[str] | None] = ContextVar("working", default=None)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder name under the shared folder that no other run uses."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each query within as soon as it ends,
+    not when the driver happens to collect their handles."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: later steps do not
     compute it again, also when executors are lost."""
     spark, path = df.sparkSession, new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    with shuffles_removed(spark):
+        df.write.parquet(path)
+    if (made := _working.get()) is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``make`` returns, then remove the tables that it stored on the
+    way. For results much smaller than those."""
+    made: list[str] = []
+    before = _working.set(made)
+    try:
+        found = make()
+    finally:
+        _working.reset(before)
+    found = stored(found, name)
+    for folder in made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return found
+
+
 def stored_by(df: DataFrame, name: str, key: str) -> DataFrame:
     """As ``stored``, in one bucket per shuffle partition by the hash of ``key``:
     each join on it moves only the other side. For tables with long rows that
     several joins read."""
     spark, table = df.sparkSession, f"{name}_{uuid.uuid4().hex}"
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.repartition(parts, key).write.bucketBy(parts, key).saveAsTable(table, format="parquet", path=new_folder(spark, name))
+    with shuffles_removed(spark):
+        df.repartition(parts, key).write.bucketBy(parts, key).saveAsTable(table, format="parquet", path=new_folder(spark, name))
     found = spark.table(table)
     # Only the name goes: the files of a table with a path of its own stay.
     spark.sql(f"DROP TABLE {table}")
