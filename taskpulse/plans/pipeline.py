@@ -15,7 +15,7 @@ from taskpulse.session import output_dir
 from taskpulse.sources import published, sinks, snapshots
 from taskpulse.sources.tables import EXPORT_FILES, table_path
 from taskpulse.sources.versions import commit, latest_version, new_version, read_latest
-from taskpulse.streaming import refresh
+from taskpulse.streaming import deadlines, refresh
 
 
 def ingest_export(spark: SparkSession, root: str) -> DataFrame:
@@ -47,6 +47,14 @@ def snapshot_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
     return refresh.active_rows(spark, target)
 
 
+def overdue_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Watch the files that landed since the last run and return every alert
+    raised so far about an environment whose next export is overdue."""
+    target = f"{output_dir(spark, root)}/deadlines"
+    deadlines.start(spark, table_path(root, EXPORT_FILES), target).awaitTermination()
+    return deadlines.alerts(spark, target)
+
+
 def run_history(spark: SparkSession, root: str) -> DataFrame:
     """Merge the runs that newly published exports report into the stored history
     and return it. Exports taken in before are not read again."""

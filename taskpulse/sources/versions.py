@@ -44,6 +44,12 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern whose write has committed, by path."""
+    fs, path = _fs(spark, f"{pattern}/_SUCCESS")
+    return sorted(s.getPath().getParent().toString() for s in fs.globStatus(path) or [])
+
+
 def new_version(root: str) -> str:
     """A fresh version folder name; versions sort by creation time."""
     return f"{root.rstrip('/')}/{PREFIX}{time.time_ns():020d}"

@@ -83,6 +83,17 @@ def _source_folder(spark: SparkSession, files_path: str) -> tuple[str, str | Non
     return files_path, None
 
 
+def landed_files(spark: SparkSession, files_path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of the landed-file records at ``files_path``."""
+    reader = spark.readStream.schema(FILES_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    folder, pattern = _source_folder(spark, files_path)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.parquet(folder)
+
+
 def start(spark: SparkSession, files_path: str, read_lines: Callable[[], DataFrame], target: str,
           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the refresh stream over the landed-file records at
@@ -90,13 +101,7 @@ def start(spark: SparkSession, files_path: str, read_lines: Callable[[], DataFra
     called. The stream keeps its progress under ``target`` and resumes from
     there. With ``available_now`` it processes what has landed and stops;
     otherwise it keeps running."""
-    reader = spark.readStream.schema(FILES_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    folder, pattern = _source_folder(spark, files_path)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    writer = reader.parquet(folder).writeStream.foreachBatch(
+    writer = landed_files(spark, files_path, files_per_batch).writeStream.foreachBatch(
         lambda batch, number: apply_batch(batch, number, read_lines, target)
     ).option("checkpointLocation", f"{target}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
