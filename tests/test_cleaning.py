@@ -147,3 +147,12 @@ def test_unreadable_cells_are_listed_as_stored(spark):
         (3, "Task_Last_Run_Date", "2026-02-03T04:05+0200"), (3, "Task_Duration", "1e999"), (3, "Rows_Affected_Total", "1e999"),
         (5, "Task_Last_Run_Date", "12"), (5, "Rows_Affected_Total", "inf"),
     }
+
+
+def test_generated_methods_stay_small_enough_to_be_compiled(spark):
+    key, session = "spark.sql.codegen.hugeMethodLimit", spark.newSession()
+    normalize.normalize_tasks(_lines(session, "Owner", ["x"]))
+    assert session.conf.get(key) == "8000"
+    session.conf.set(key, "9000")
+    normalize.normalize_tasks(_lines(session, "Owner", ["x"]))
+    assert session.conf.get(key) == "9000"
