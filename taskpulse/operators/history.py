@@ -75,20 +75,21 @@ RUN = ("environment", "dag_id", "task_id", "last_run")
 def reported_runs(files: DataFrame, tasks: DataFrame) -> DataFrame:
     """Every task run that a published export reports, with ``reported_by``:
     the place of the line that tells most recently how it went."""
-    return reports_of(published_files(files), tasks)
+    return _latest_reports(reports_of(published_files(files), tasks))
 
 
 def reports_of(published: DataFrame, tasks: DataFrame) -> DataFrame:
-    """The task runs that these published exports report."""
-    source = published.select("file_id", "environment", "modified_at", "landed_at")
-    lines = tasks.join(source, "file_id").select(
+    """What each line of these published exports tells of a run. The exports'
+    records, one per landed file, go to the tasks, so that those stay where they
+    are read."""
+    source = F.broadcast(published.select("file_id", "environment", "modified_at", "landed_at"))
+    return tasks.join(source, "file_id").select(
         *RUN, "state", "duration_s", "rows_affected",
-        F.struct("modified_at", "landed_at", "file_id", "line_no").alias("reported_by"))
-    return _latest_reports(lines.where(F.col("last_run").isNotNull()))
+        F.struct("modified_at", "landed_at", "file_id", "line_no").alias("reported_by")).where(F.col("last_run").isNotNull())
 
 
 def merge_runs(stored: DataFrame, found: DataFrame) -> DataFrame:
-    """History with newly found runs. Runs that newer exports no longer show
+    """History with newly found reports of runs. Runs that newer exports no longer show
     stay, and merging the same runs again changes nothing."""
     return _latest_reports(stored.unionByName(found))
 

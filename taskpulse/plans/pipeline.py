@@ -7,6 +7,7 @@ the version before it until the new one is complete."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taskpulse.operators import as_of, history, pages, summary
 from taskpulse.operators.normalize import normalize_tasks, task_schema
@@ -64,7 +65,7 @@ def run_history(spark: SparkSession, root: str) -> DataFrame:
     found = published.new_files(landed, taken).select(landed.columns)
     if latest_version(spark, target) is None or not found.isEmpty():
         version = new_version(target)
-        fresh = normalize_tasks(lines(spark, root).join(found.select("file_id"), "file_id", "left_semi"))
+        fresh = normalize_tasks(lines(spark, root).join(F.broadcast(found.select("file_id")), "file_id", "left_semi"))
         merged = history.merge_runs(read_latest(spark, target, runs, "runs"), history.reports_of(found, fresh))
         merged.write.parquet(f"{version}/runs")
         taken.unionByName(found).write.parquet(f"{version}/files")

@@ -116,3 +116,12 @@ def test_running_peaks_count_like_a_plain_loop(spark):
     found = history.running_peaks(runs)
     assert {(r["environment"], r["day"]): (r["peak"], r["peak_at"]) for r in found.collect()} == best
     assert history.running_peaks(runs.limit(0)).isEmpty()
+
+
+def test_new_reports_are_shuffled_once(spark, lines):
+    files = landed(spark, [(1, "x", 0, "f1", False), (3, "x", 2, "f3", False)])
+    told = history.reports_of(published.new_files(files, None), normalize.normalize_tasks(lines))
+    merged = history.merge_runs(spark.createDataFrame([], told.schema), told)
+    assert {(r.dag_id, r.last_run.day) for r in merged.collect()} == {("a", 11), ("b", 11), ("a", 13)}
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("max_by(") == 1 and "strategy=broadcast" in plan
