@@ -88,7 +88,7 @@ def read_cells(spark: SparkSession, folder: str, files: list[dict], separator: s
             .options(basePath=folder, multiLine=True, header=True, sep=separator, quote='"', escape='"', encoding="UTF-8")
             .csv([f["path"] for f in files]).withColumn("place", F.monotonically_increasing_id()))
     places = [(f["file_id"], [f["headers"].index(c) for c in EXPORT_COLUMNS]) for f in files]
-    bound = rows.join(spark.createDataFrame(places, "file_id long, at array<int>"), "file_id")
+    bound = rows.join(F.broadcast(spark.createDataFrame(places, "file_id long, at array<int>")), "file_id")  # a row per file
     return bound.select("file_id", "place", *[
         F.coalesce(F.get(F.array(*cells), F.get("at", F.lit(i))), F.lit("")).alias(c) for i, c in enumerate(EXPORT_COLUMNS)])
 
@@ -123,7 +123,7 @@ def loaded_lines(spark: SparkSession, target: str) -> DataFrame:
     attempt = spark.read.parquet(f"{version}/complete").first()[0]
     lines = spark.read.parquet(f"{version}/lines-{attempt}")
     first = lines.groupBy("file_id").agg(F.min("place").alias("first"))
-    return lines.join(first, "file_id").select("file_id", (F.col("place") - F.col("first") + 1).alias("line_no"), *EXPORT_COLUMNS)
+    return lines.join(F.broadcast(first), "file_id").select("file_id", (F.col("place") - F.col("first") + 1).alias("line_no"), *EXPORT_COLUMNS)
 
 
 def rejected_files(spark: SparkSession, target: str) -> DataFrame:

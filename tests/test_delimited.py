@@ -7,6 +7,7 @@ import os
 
 from taskpulse.schema import EXPORT_COLUMNS
 from taskpulse.sources import delimited
+from taskpulse.sources.versions import commit
 
 CELL = {c: "" for c in EXPORT_COLUMNS}
 
@@ -58,3 +59,15 @@ def test_one_bad_file_does_not_stop_the_others(spark, scratch):
 
 def test_empty_folder_gives_no_lines(spark, scratch):
     assert delimited.load_exports(spark, scratch, f"{scratch}-out").isEmpty()
+
+
+def test_lines_stay_where_they_are_read(spark, scratch):
+    land(scratch, 1, table([CELL, CELL]))
+    land(scratch, 2, table([CELL]))
+    rows = delimited.read_cells(spark, scratch, delimited.check_headers(spark, scratch, ";"), ";")
+    rows.write.parquet(f"{scratch}-out/v=1/lines-0")
+    spark.createDataFrame([(0,)], "attempt int").write.parquet(f"{scratch}-out/v=1/complete")
+    commit(spark, f"{scratch}-out/v=1")
+    for df in (rows, delimited.loaded_lines(spark, f"{scratch}-out")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
