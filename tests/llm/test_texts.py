@@ -57,6 +57,15 @@ def test_rules_count_exactly_and_reject_junk(docs, none, rows):
     assert rules.judge_quality(none).isEmpty()
 
 
+def test_near_copies_meet_in_one_region(spark):
+    visits = [(1, [10, 11, 12, 13, 14]), (2, [10, 11, 12, 13, 15]), (3, [13, 16]), (4, [17]), (5, [18]), (5, [18])]
+    found = similarity.shared_regions(spark.createDataFrame(visits, "doc_id long, pivots array<long>")).collect()
+    groups = {}
+    for row in found:
+        groups.setdefault(row["region"], []).append(row["doc_id"])
+    assert sorted(sorted(ids) for ids in groups.values()) == [[1, 2], [1, 2, 3]]
+
+
 def test_jaccard_components_match_all_pairs(docs, none, rows, monkeypatch):
     monkeypatch.setattr(similarity, "ISLAND_BLOCK", 2)  # deal even small islands to several tasks
     monkeypatch.setattr(similarity, "REGION_BLOCK", 2)
