@@ -3,6 +3,9 @@ and exports."""
 
 from __future__ import annotations
 
+import csv
+import glob
+import gzip
 import os
 
 import pytest
@@ -140,3 +143,16 @@ def test_every_request_has_its_export(spark, tiny, scratch):
         elif names:
             assert got.columns == list(sinks.DAG_TABLE_HEADERS.values())
             assert got.count() == sizes.get(request.dag_ids[0], 0)
+
+
+def test_pages_without_filters_are_written_compressed_under_every_name(spark, tiny, scratch):
+    tasks = jobs.stored_tasks(spark, tiny)
+    table = jobs.requests(spark, tiny)
+    one = table.first().asDict() | {"page": "volume", "dag_ids": []}
+    asked = [one | {"request_id": i, "title": title} for i, title in enumerate(("One", "Two"))]
+    version = sinks.write_exports(spark.createDataFrame([tuple(r[c] for c in table.columns) for r in asked], table.schema), tasks, scratch)
+    n = tasks.where("rows_affected > 0").count()
+    for entry in spark.read.parquet(f"{version}/manifest").collect():
+        files = sorted(glob.glob(f"{entry.path}/*.csv.gz"))
+        got = [int(row["position"]) for f in files for row in csv.DictReader(gzip.open(f, "rt", encoding="utf-8"))]
+        assert n and got == sorted(got) and len(got) == n
