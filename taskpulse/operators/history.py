@@ -3,8 +3,13 @@ its tasks changed from one published export to the next."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush, heappushpop
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from taskpulse.schema import PROBLEM_STATES
 from taskpulse.sources.snapshots import REJECTED, file_outcomes, landing_order, published_files
@@ -118,18 +123,53 @@ def failure_episodes(runs: DataFrame) -> DataFrame:
     return spells.where("n_runs > 0").drop("spell")
 
 
+class Median:
+    """Exact median of the positive numbers added so far. They are kept in two
+    halves, so a further one costs the logarithm of their number."""
+
+    def __init__(self):
+        self.low, self.high = [], []  # the lower half is negated: its largest comes first
+
+    def add(self, value: float | None) -> None:
+        if value is not None and value > 0:
+            heappush(self.high, -heappushpop(self.low, -value))
+            if len(self.high) > len(self.low):
+                heappush(self.low, -heappop(self.high))
+
+    def value(self) -> float | None:
+        if len(self.low) > len(self.high):
+            return float(-self.low[0])
+        return 0.5 * -self.low[0] + 0.5 * self.high[0] if self.low else None
+
+
+def _earlier_medians(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the medians of each task's earlier runs. Runs come task by task, by time;
+    a task may go on in the next batch."""
+    seconds, rows = Median(), Median()
+    for batch in batches:
+        typical_s, typical_rows = [], []
+        for n, s, r in zip(*(batch.column(c).to_pylist() for c in ("n_earlier", "duration_s", "rows_affected"))):
+            if n == 0:
+                seconds, rows = Median(), Median()
+            typical_s.append(seconds.value())
+            typical_rows.append(rows.value())
+            seconds.add(s)
+            rows.add(r)
+        medians = [pa.array(typical_s, pa.float64()), pa.array(typical_rows, pa.float64())]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *medians], [*batch.schema.names, "typical_s", "typical_rows"])
+
+
 def run_norms(runs: DataFrame) -> DataFrame:
     """Each successful run's duration and row count as a multiple of the median of
     the task's earlier successful runs that measured any.
 
-    A task has one run per export at most that is new, so all of its runs fit one
-    window."""
+    Runs are sorted by task and time and read once, so a long history costs no more
+    per run than a short one."""
     earlier = Window.partitionBy(*TASK).orderBy("last_run").rowsBetween(Window.unboundedPreceding, -1)
-    median = lambda c: F.percentile(F.when(F.col(c) > 0, F.col(c)), 0.5).over(earlier)
     known = runs.where(F.col("state") == "success").select(
-        *RUN, "duration_s", "rows_affected", F.count(F.lit(1)).over(earlier).alias("n_earlier"),
-        median("duration_s").alias("typical_s"), median("rows_affected").alias("typical_rows"))
-    return known.where("n_earlier > 0").select(
+        *RUN, "duration_s", "rows_affected", F.count(F.lit(1)).over(earlier).alias("n_earlier"))
+    schema = StructType([*known.schema, StructField("typical_s", DoubleType()), StructField("typical_rows", DoubleType())])
+    return known.mapInArrow(_earlier_medians, schema).where("n_earlier > 0").select(
         *RUN, "n_earlier", "typical_s", (F.col("duration_s") / F.col("typical_s")).alias("duration_ratio"),
         "typical_rows", (F.col("rows_affected") / F.col("typical_rows")).alias("rows_ratio"))
 

@@ -7,6 +7,7 @@ import csv
 import glob
 import random
 from datetime import datetime, time, timedelta
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +93,23 @@ def test_norms_are_medians_of_earlier_runs(spark):
     assert found == [(1, 10.0, 0.0, None, None), (2, 10.0, 3.0, None, None), (3, 20.0, 1.0, None, None), (4, 20.0, 0.0, 5.0, 1.4), (5, 20.0, 2.0, 6.0, 2.0)]
 
 
+def test_a_long_history_costs_no_more_per_run(spark):
+    """Medians over one task's 60,000 runs, against those of the sorted values."""
+    n = 60_000
+    seconds = [float(i * 7919 % 10_007) for i in range(n)]
+    i = F.col("id")
+    runs = spark.range(0, n, 1, 1).select(
+        F.lit("a").alias("environment"), F.lit("d").alias("dag_id"), F.lit("t").alias("task_id"),
+        F.timestamp_add("SECOND", i, F.lit(DAY).cast("timestamp_ntz")).alias("last_run"), F.lit("success").alias("state"),
+        (i * 7919 % 10_007).cast("double").alias("duration_s"), (i % 5).alias("rows_affected"))
+    found = {r.n_earlier: r for r in history.run_norms(runs).collect()}
+    assert sorted(found) == list(range(1, n))
+    for k in (2, 3, 10, 999, 31_234, n - 1):
+        assert found[k].typical_s == median(s for s in seconds[:k] if s > 0)
+        assert found[k].typical_rows == median(r % 5 for r in range(k) if r % 5)
+
+
+
 def test_each_team_gets_its_own_list(spark, scratch):
     rows = [(1, "a", "t1", "failed", "", "", "", " Data "), (1, "a", "t2", "upstream_failed", "", "", "", "data"), (1, "b", "t3", "failed", "", "", "", "\t"),
             (1, "b", "t4", "success", "", "", "", "idle"), (1, "b", "t5", "failed", "", "", "", "DATA")]
