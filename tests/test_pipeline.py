@@ -7,14 +7,17 @@ import csv
 import glob
 import gzip
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from taskpulse.operators import pages, summary, views
 from taskpulse.operators.normalize import task_schema
 from taskpulse.plans import jobs, pipeline
 from taskpulse.schema import EXPORT_COLUMNS
+from taskpulse.session import output_dir
 from taskpulse.sources import sinks, snapshots
 from taskpulse.sources.versions import committed_versions, latest_version, read_latest, write_version
 from taskpulse.streaming import refresh
@@ -156,3 +159,42 @@ def test_pages_without_filters_are_written_compressed_under_every_name(spark, ti
         files = sorted(glob.glob(f"{entry.path}/*.csv.gz"))
         got = [int(row["position"]) for f in files for row in csv.DictReader(gzip.open(f, "rt", encoding="utf-8"))]
         assert n and got == sorted(got) and len(got) == n
+
+
+def exported(entry, column: str) -> list[str]:
+    """One column of an export, file after file."""
+    files = sorted(glob.glob(f"{entry.path}/*.csv.gz"))
+    return [row[column] for f in files for row in csv.DictReader(gzip.open(f, "rt", encoding="utf-8"))]
+
+
+def test_equal_exports_are_shared_and_lists_keep_their_order_over_files(spark, tiny, scratch, monkeypatch):
+    monkeypatch.setattr(views, "BLOCK", 16)
+    tasks, table = jobs.stored_tasks(spark, tiny), jobs.requests(spark, tiny)
+    none = table.first().asDict() | {"dag_ids": None, "search": None, "categories": None, "sort_by": None}
+    asked = [none | {"request_id": i, "page": page, "title": f"Title {i}", "search": search}
+             for i, (page, search) in enumerate([("volume", None), ("volume", "x"), ("explorer", None), ("explorer", ""), ("explorer", "_")])]
+    requests = spark.createDataFrame([tuple(r[c] for c in table.columns) for r in asked], table.schema)
+    version = sinks.write_exports(requests, tasks, scratch, shared=True)
+    entries = {e.request_id: e for e in spark.read.parquet(f"{version}/manifest").collect()}
+    assert all(e.report_name.startswith(f"Title {i} - Snapshot ") for i, e in entries.items())
+    assert entries[0].path == entries[1].path and entries[2].path == entries[3].path != entries[4].path
+    assert len(exported(entries[0], "position")) == tasks.where("rows_affected > 0").count()
+    found = views.search_dags(requests, summary.dag_summary(tasks)).orderBy("request_id", "position").collect()
+    for i in (2, 3, 4):
+        want = [r.dag_id for r in found if r.request_id == i]
+        assert len(want) > 16 and exported(entries[i], "dag_id") == want
+        assert exported(entries[i], "position") == [str(n + 1) for n in range(len(want))]
+
+
+def test_refresh_writes_equal_explorer_lists_once(spark, tiny, scratch):
+    for name, rows in (("task_export", jobs.lines(spark, tiny)), ("export_files", jobs.files(spark, tiny))):
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    some = jobs.requests(spark, tiny).where("page = 'explorer'")
+    asked = some.unionByName(some.withColumn("request_id", F.col("request_id") + 1000000))
+    asked.write.parquet(f"{scratch}/report_requests.parquet")
+    dags = pipeline.refresh_reports(spark, scratch)
+    version = committed_versions(spark, f"{output_dir(spark, scratch)}/reports")[-1]
+    shared, alike = (spark.read.parquet(f"{version}/{name}") for name in ("explorer", "explorer_requests"))
+    whole = pages.dag_explorer_page(asked, pipeline.active_snapshot(spark, scratch).drop("environment"), dags)
+    assert 0 < 2 * shared.count() <= whole.count()
+    assert Counter(pages.explorer_page_of_each(shared, alike).collect()) == Counter(whole.collect())
